@@ -113,6 +113,19 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         *layer1,
     )
 
+    # Key check: a duplicated (symbol, date1) stops the job.  It guards every
+    # running column in a projection between window layers, where it runs on
+    # all rows before any later date filter (a filter cannot pass a window).
+    dup = F.col("_prev_date") == F.col("date1")
+    key_error = F.raise_error(
+        F.concat(F.lit("duplicate bar key: "), F.col("symbol"), F.lit(" "), F.col("date1").cast("string"))
+    )
+    guarded = [c for c in df.columns if c.startswith(("_s_", "_n_")) or c in ("min5", "max5")]
+    df = df.select(
+        *[c for c in df.columns if c not in guarded and c != "_prev_date"],
+        *[F.when(dup, key_error.cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in guarded],
+    )
+
     # Layer 2: frame sums from running sums; 10- and 15-row min/max.
     def mean(run: str, cnt: str, span: int) -> Column:
         n = _frame_count(cnt, span)
@@ -156,14 +169,9 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         pending = [p for p in pending if p[0] not in have]
 
     # Row-level results.
-    dup = F.col("_prev_date") == F.col("date1")
-    checked_date = F.when(
-        dup, F.raise_error(F.concat(F.lit("duplicate bar key: "), F.col("symbol"), F.lit(" "),
-                                    F.col("date1").cast("string"))).cast("date")
-    ).otherwise(F.col("date1"))
     out = [
         "symbol",
-        checked_date.alias("date1"),
+        "date1",
         *[c for c in cols if c not in ("symbol", "date1")],
         "range",
         *[f"ma{n}" for n in MA_SPANS],
@@ -188,7 +196,13 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         ]
     else:
         out += ["ma20lacs", "liquid"]
-    return df.select(*out)
+    df = df.select(*out)
+
+    # The symbol's previous bar, for two-session patterns (pruned when unused).
+    return df.select(
+        "*",
+        *[F.lag(c).over(BY_SYMBOL).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
+    )
 
 
 def drawdown(n: int) -> Column:

@@ -172,18 +172,19 @@ def price_band(market_name: str, band: str) -> Column:
     raise ValueError(f"unknown price band {band!r}")
 
 
-def two_session(t: str = "t", y: str = "y") -> Column:
-    """Down day y, then day t opening below y's close and closing at or above y's midpoint."""
-    tc, to, ta = F.col(f"{t}.close"), F.col(f"{t}.open"), F.col(f"{t}.adr")
-    yc, yo = F.col(f"{y}.close"), F.col(f"{y}.open")
-    body = yo - yc
+def two_session(t_open: Column, t_close: Column, t_adr: Column, y_open: Column, y_close: Column) -> Column:
+    """Down day y, then day t opening below y's close and closing at or above y's midpoint.
+
+    No upper bound: an engulfing day t passes too.
+    """
+    body = y_open - y_close
     return passes(
-        (yc > to)
+        (y_close > t_open)
         & (body > 0)
         # t.close >= y.close + body / 2, doubled to stay exact
-        & (tc * F.lit(2) >= yc * F.lit(2) + body)
-        & (tc > dec(5))
-        & (ta > dec(3))
+        & (t_close * F.lit(2) >= y_close * F.lit(2) + body)
+        & (t_close > dec(5))
+        & (t_adr > dec(3))
     )
 
 

@@ -43,6 +43,25 @@ def clean_sql(m: str) -> str:
 ) k"""
 
 
+def _micro(x: str) -> str:
+    """A decimal in integer millionths (the tables' values carry at most 6 decimals)."""
+    return f"(({x}) * 1000000)::HUGEINT"
+
+
+def _half_up_quotient(num: str, den: str, places: int) -> str:
+    """num / den rounded half up to ``places`` decimals, exactly (num >= 0, den > 0)."""
+    scale = 10 ** places
+    q = f"((2 * {_micro(num)} * {scale} + {_micro(den)}) // (2 * {_micro(den)}))"
+    return f"({q}::DECIMAL(38,0) * {1 / scale:.{places}f})"
+
+
+def _half_up_mean(total: str, count: str, places: int) -> str:
+    """total / count rounded half up, exactly; NULL when count is 0."""
+    scale = 10 ** places
+    q = f"((2 * {_micro(total)} * {scale} + {count} * 1000000) // (2 * {count} * 1000000))"
+    return f"(CASE WHEN {count} > 0 THEN {q}::DECIMAL(38,0) * {1 / scale:.{places}f} END)"
+
+
 def indicators_sql(m: str, as_of: str | None = None) -> str:
     """Every indicator of every clean bar, with sliding ROWS frames."""
     us = _is_us(m)
@@ -53,15 +72,25 @@ def indicators_sql(m: str, as_of: str | None = None) -> str:
         f"w{n} AS (PARTITION BY symbol ORDER BY date1 ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
         for n in sorted({*SPANS, 50, 150})
     )
-    inner = [f"round(avg(close) OVER w{n}, 2) AS ma{n}" for n in (10, 20, 50, 150)]
+    inner = [
+        f"{_half_up_mean(f'sum(close) OVER w{n}', f'count(close) OVER w{n}', 2)} AS ma{n}"
+        for n in (10, 20, 50, 150)
+    ]
     inner += [f"min(close) OVER w{n} AS min{n}, max(close) OVER w{n} AS max{n}" for n in SPANS]
-    inner += ["round(avg(volume) OVER w10, 2) AS volume_ma10", "sum(range) OVER w20 AS avg_range"]
+    inner += [
+        f"{_half_up_mean('sum(volume) OVER w10', 'count(volume) OVER w10', 2)} AS volume_ma10",
+        "sum(range) OVER w20 AS avg_range",
+    ]
     if us:
         inner.append("sum(volume) OVER w90 AS volume_sum90")
     else:
-        inner.append("avg(in_lacs) OVER w20 AS ma20lacs")
-    outer = ["(avg_range / 20 - 1) * 100 AS adr"]
-    outer += [f"round((max{n} - min{n}) / nullif(min{n}, 0), 6) * 100 AS pct{n}d" for n in SPANS]
+        inner += ["avg(in_lacs) OVER w20 AS ma20lacs",
+                  "coalesce(sum(in_lacs) OVER w20 > 10 * count(in_lacs) OVER w20, false) AS liquid"]
+    outer = ["avg_range * 5 - 100 AS adr"]
+    outer += [
+        f"CASE WHEN min{n} > 0 THEN {_half_up_quotient(f'max{n} - min{n}', f'min{n}', 6)} * 100 END AS pct{n}d"
+        for n in SPANS
+    ]
     outer += [f"CASE WHEN close > ma{n} THEN 1 ELSE 0 END AS above{n}" for n in (10, 20, 50, 150)]
     outer += [f"100 * (max{n} - close) / nullif(max{n}, 0) AS drawdown{n}" for n in (30, 90, 180)]
     lab = f"'{PREFIX[m]}' || symbol || ','"
@@ -71,11 +100,10 @@ def indicators_sql(m: str, as_of: str | None = None) -> str:
     if us:
         outer += ["volume_ma10 * close AS dollar_volume",
                   "coalesce(volume_ma10 * close > 2000000, false) AS liquid"]
-    else:
-        outer.append("coalesce(ma20lacs > 10, false) AS liquid")
+    day_range = f"CASE WHEN low > 0 THEN {_half_up_quotient('high', 'low', 6)} END"
     return f"""SELECT *, {', '.join(outer)} FROM (
   SELECT *, {', '.join(inner)}
-  FROM (SELECT *, round(high / nullif(low, 0), 6)::DECIMAL(18,6) AS range FROM ({clean}) c) b
+  FROM (SELECT *, {day_range} AS range FROM ({clean}) c) b
   WINDOW {frames}
 ) i"""
 
@@ -141,7 +169,7 @@ def pattern_sql(m: str, as_of: str = INDIA_AS_OF, prev: str = INDIA_PREV) -> str
     ind = indicators_sql(m, max(as_of, prev))
     return f"""SELECT DISTINCT t.label FROM ({ind}) t JOIN ({ind}) y ON t.symbol = y.symbol
 WHERE t.date1 = DATE '{as_of}' AND y.date1 = DATE '{prev}' AND t.liquid AND y.liquid
-  AND y.close > t.open AND y.open - y.close > 0 AND t.close >= y.close + (y.open - y.close) / 2
+  AND y.close > t.open AND y.open - y.close > 0 AND 2 * t.close >= 2 * y.close + (y.open - y.close)
   AND t.close > 5 AND t.adr > 3 AND t.label IS NOT NULL"""
 
 
@@ -218,7 +246,7 @@ sessions AS (SELECT date1, lag(date1) OVER (ORDER BY date1) AS prev FROM (SELECT
 SELECT DISTINCT t.date1, t.label FROM ind t JOIN sessions s ON t.date1 = s.date1
 JOIN ind y ON y.symbol = t.symbol AND y.date1 = s.prev
 WHERE t.liquid AND y.liquid AND y.close > t.open AND y.open - y.close > 0
-  AND t.close >= y.close + (y.open - y.close) / 2 AND t.close > 5 AND t.adr > 3 AND t.label IS NOT NULL"""
+  AND 2 * t.close >= 2 * y.close + (y.open - y.close) AND t.close > 5 AND t.adr > 3 AND t.label IS NOT NULL"""
 
 
 def _job_us(m: str) -> str:

@@ -260,7 +260,10 @@ def pattern_pairs(ind: DataFrame, as_of: dt.date, prev: dt.date) -> DataFrame:
     y = gated.filter(F.col("date1") == F.lit(prev)).alias("y")
     return (
         t.join(y, F.col("t.symbol") == F.col("y.symbol"))
-        .filter(S.two_session("t", "y") & F.col("t.label").isNotNull())
+        .filter(
+            S.two_session(F.col("t.open"), F.col("t.close"), F.col("t.adr"), F.col("y.open"), F.col("y.close"))
+            & F.col("t.label").isNotNull()
+        )
         .select(F.col("t.label").alias("label"))
         .distinct()
     )
