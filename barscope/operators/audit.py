@@ -18,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_WINDOW = Window.partitionBy("symbol", "date1")
+
+
+def by_key():
+    return Window.partitionBy("symbol", "date1")
 
 
 def classify_loads(loads: DataFrame, values: list[str]) -> DataFrame:
@@ -27,9 +30,9 @@ def classify_loads(loads: DataFrame, values: list[str]) -> DataFrame:
     distinct = loads.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     bad = distinct.filter(F.col("date1").isNull()).withColumn("status", F.lit("bad_date"))
     valid = distinct.filter(F.col("date1").isNotNull())
-    valid = valid.withColumn("_latest", F.max("loaded_at").over(KEY_WINDOW))
+    valid = valid.withColumn("_latest", F.max("loaded_at").over(by_key()))
     at_latest = F.col("loaded_at") == F.col("_latest")
-    valid = valid.withColumn("_n_latest", F.count(F.when(at_latest, 1)).over(KEY_WINDOW))
+    valid = valid.withColumn("_n_latest", F.count(F.when(at_latest, 1)).over(by_key()))
     status = (
         F.when(~at_latest, F.lit("superseded"))
         .when(F.col("_n_latest") > 1, F.lit("conflict"))

@@ -35,9 +35,20 @@ from barscope.markets import INDIA_MIN_LACS, US_MIN_DOLLAR_VOLUME, Market, marke
 MA_SPANS = (10, 20, 50, 150)
 HIGH_LOW_SPANS = (10, 15, 20, 30, 60, 90, 180)
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("date1")
-RUNNING = BY_SYMBOL.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-LAST_5 = BY_SYMBOL.rowsBetween(-4, Window.currentRow)
+
+
+def by_symbol():
+    """Each symbol's bars in session order."""
+    return Window.partitionBy("symbol").orderBy("date1")
+
+
+def running():
+    return by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def last_rows(n: int):
+    return by_symbol().rowsBetween(-(n - 1), Window.currentRow)
+
 
 # How each trailing min/max span is assembled: span -> (span_now, span_back, offset)
 # meaning least(x_span_now(i), x_span_back(i - offset)).
@@ -54,15 +65,15 @@ _HIGH_LOW_STEPS = [
 
 def _run_sum(name: str, scale: int) -> Column:
     # 37 digits keep the later difference of two running sums exact at this scale.
-    return F.sum(name).over(RUNNING).cast(T.DecimalType(37, scale))
+    return F.sum(name).over(running()).cast(T.DecimalType(37, scale))
 
 
 def _frame_sum(run: str, span: int) -> Column:
-    return F.col(run) - F.coalesce(F.lag(run, span).over(BY_SYMBOL), F.lit(0))
+    return F.col(run) - F.coalesce(F.lag(run, span).over(by_symbol()), F.lit(0))
 
 
 def _frame_count(cnt: str, span: int) -> Column:
-    return F.col(cnt) - F.coalesce(F.lag(cnt, span).over(BY_SYMBOL), F.lit(0))
+    return F.col(cnt) - F.coalesce(F.lag(cnt, span).over(by_symbol()), F.lit(0))
 
 
 def _hl_name(kind: str, span: int) -> str:
@@ -92,24 +103,24 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
     # Layer 1: running sums and counts, 5-row min/max, key check.
     layer1 = [
         _run_sum("close", 18).alias("_s_close"),
-        F.count("close").over(RUNNING).alias("_n_close"),
+        F.count("close").over(running()).alias("_n_close"),
         _run_sum("volume", 18).alias("_s_vol"),
-        F.count("volume").over(RUNNING).alias("_n_vol"),
-        F.min("close").over(LAST_5).alias("min5"),
-        F.max("close").over(LAST_5).alias("max5"),
-        F.lag("date1").over(BY_SYMBOL).alias("_prev_date"),
+        F.count("volume").over(running()).alias("_n_vol"),
+        F.min("close").over(last_rows(5)).alias("min5"),
+        F.max("close").over(last_rows(5)).alias("max5"),
+        F.lag("date1").over(by_symbol()).alias("_prev_date"),
     ]
     day_range = F.round(F.try_divide(F.col("high"), F.col("low")), 6)
     if not us:
         layer1 += [
             _run_sum("in_lacs", 18).alias("_s_lacs"),
-            F.count("in_lacs").over(RUNNING).alias("_n_lacs"),
+            F.count("in_lacs").over(running()).alias("_n_lacs"),
         ]
     df = bars.withColumn("range", day_range)
     df = df.select(
         "*",
         _run_sum("range", 6).alias("_s_range"),
-        F.count("range").over(RUNNING).alias("_n_range"),
+        F.count("range").over(running()).alias("_n_range"),
         *layer1,
     )
 
@@ -161,7 +172,7 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
                 exprs.append(
                     pick(
                         F.col(_hl_name(kind, now)),
-                        F.lag(_hl_name(kind, back), offset).over(BY_SYMBOL),
+                        F.lag(_hl_name(kind, back), offset).over(by_symbol()),
                     ).alias(_hl_name(kind, n))
                 )
         df = df.select("*", *exprs)
@@ -201,7 +212,7 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
     # The symbol's previous bar, for two-session patterns (pruned when unused).
     return df.select(
         "*",
-        *[F.lag(c).over(BY_SYMBOL).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
+        *[F.lag(c).over(by_symbol()).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
     )
 
 

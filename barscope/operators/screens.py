@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from barscope.functions.columns import dec, passes, ratio_below
 
-close = F.col("close")
+
+
+def _close() -> Column:
+    return F.col("close")
 
 
 def rise_from_low(span: int, factor) -> Column:
     """close > factor x min_n (e.g. factor 1.10: up more than 10 % from the low)."""
-    return close > F.col(f"min{span}") * dec(factor)
+    return _close() > F.col(f"min{span}") * dec(factor)
 
 
 def spread_above(span: int, pct) -> Column:
@@ -27,7 +30,7 @@ def spread_above(span: int, pct) -> Column:
 def drawdown_below(span: int, pct) -> Column:
     """100 x (max_n - close) / max_n < pct, compared without rounding the quotient."""
     mx = F.col(f"max{span}")
-    return ratio_below((mx - close) * F.lit(100), mx, pct)
+    return ratio_below((mx - _close()) * F.lit(100), mx, pct)
 
 
 def adr_at_least(value) -> Column:
@@ -61,7 +64,7 @@ INDIA_MIN_PRICE = 9
 
 
 def us_mover_15() -> Column:
-    return passes(rise_from_low(15, 1.10) & spread_above(15, 20) & (close >= dec(US_MIN_PRICE)))
+    return passes(rise_from_low(15, 1.10) & spread_above(15, 20) & (_close() >= dec(US_MIN_PRICE)))
 
 
 def us_mover(span: int) -> Column:
@@ -69,10 +72,10 @@ def us_mover(span: int) -> Column:
     return passes(
         rise_from_low(span, factor)
         & spread_above(span, pct)
-        & (close >= F.col("ma150"))
+        & (_close() >= F.col("ma150"))
         & drawdown_below(span, dd)
         & adr_at_least(US_MOVER_MIN_ADR)
-        & (close >= dec(US_MIN_PRICE))
+        & (_close() >= dec(US_MIN_PRICE))
     )
 
 
@@ -82,7 +85,7 @@ def us_combined() -> Column:
 
 def low_priced_runner(max_close=5) -> Column:
     return passes(
-        spread_above(30, 50) & adr_at_least(5) & (close >= F.col("ma150")) & (close <= dec(max_close))
+        spread_above(30, 50) & adr_at_least(5) & (_close() >= F.col("ma150")) & (_close() <= dec(max_close))
     )
 
 
@@ -91,7 +94,7 @@ def penny_stock_runner(max_close=5) -> Column:
 
 
 def full_uptrend() -> Column:
-    return passes(above_all(10, 20, 50, 150) & (close > dec(9)))
+    return passes(above_all(10, 20, 50, 150) & (_close() > dec(9)))
 
 
 def best_stocks() -> Column:
@@ -100,21 +103,21 @@ def best_stocks() -> Column:
 
 def value_pullback() -> Column:
     return passes(
-        (close <= F.col("ma10")) & (close >= F.col("ma150")) & adr_at_least(3) & (close > dec(9))
+        (_close() <= F.col("ma10")) & (_close() >= F.col("ma150")) & adr_at_least(3) & (_close() > dec(9))
     )
 
 
 def narrow_day() -> Column:
     pct = F.col("pctchange")
-    return passes((pct > dec(-1)) & (pct < dec(1)) & (close >= dec(5)))
+    return passes((pct > dec(-1)) & (pct < dec(1)) & (_close() >= dec(5)))
 
 
 def mover_10() -> Column:
-    return passes(rise_from_low(10, 1.10) & spread_above(10, 20) & adr_at_least(4) & (close >= dec(9)))
+    return passes(rise_from_low(10, 1.10) & spread_above(10, 20) & adr_at_least(4) & (_close() >= dec(9)))
 
 
 def india_mover_15() -> Column:
-    return passes(rise_from_low(15, 1.10) & spread_above(15, 20) & (close >= dec(INDIA_MIN_PRICE)))
+    return passes(rise_from_low(15, 1.10) & spread_above(15, 20) & (_close() >= dec(INDIA_MIN_PRICE)))
 
 
 def india_mover(span: int) -> Column:
@@ -122,9 +125,9 @@ def india_mover(span: int) -> Column:
     return passes(
         rise_from_low(span, factor)
         & spread_above(span, pct)
-        & (close >= F.col("ma150"))
+        & (_close() >= F.col("ma150"))
         & adr_at_least(INDIA_MOVER_MIN_ADR)
-        & (close >= dec(INDIA_MIN_PRICE))
+        & (_close() >= dec(INDIA_MIN_PRICE))
     )
 
 
@@ -164,9 +167,9 @@ def price_band(market_name: str, band: str) -> Column:
             continue
         cond = F.col("pct90d") >= dec(pct)
         if lo is not None:
-            cond = cond & (close > dec(lo))
+            cond = cond & (_close() > dec(lo))
         if hi is not None:
-            cond = cond & (close <= dec(hi))
+            cond = cond & (_close() <= dec(hi))
         flags = low_flags if i == 0 else other_flags
         return passes(cond & above_all(*flags) & adr_at_least(5))
     raise ValueError(f"unknown price band {band!r}")
@@ -200,4 +203,4 @@ def float_rotation() -> Column:
     v = F.col("volume_sum90")
     exact = F.when(o_exact.isNotNull(), (o_exact > 0) & ratio_below(o_exact, v, FLOAT_MAX_RATIO))
     approx = (o > 0) & ratio_below(o, v.cast("double"), FLOAT_MAX_RATIO)
-    return passes(F.coalesce(exact, approx) & (close > dec(9)) & (close >= F.col("ma150")))
+    return passes(F.coalesce(exact, approx) & (_close() > dec(9)) & (_close() >= F.col("ma150")))
