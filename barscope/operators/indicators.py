@@ -11,12 +11,12 @@ and one sort by date, so the whole pass costs a single shuffle and sort):
 * moving sums and means are differences of running sums,
   ``sum(i-n+1..i) = run(i) - run(i-n)``, computed in exact decimals, so each
   span costs O(1) per row instead of re-adding n values;
-* trailing minimum and maximum over n rows are built from shorter frames:
-  ``min_n(i) = least(min_a(i), min_b(i-a))`` with ``a + b = n``, starting
-  from a 5-row frame (10 = 5+5, 15 = 10+5, 20 = 10+10, 30 = 15+15,
-  60 = 30+30, 90 = 60+30, 180 = 90+90).  ``lag`` returns NULL before the
-  first row and ``least`` skips NULLs, which gives the shorter frames of
-  young symbols exactly.
+* trailing minimum and maximum over n rows are built from back-to-back
+  blocks: ``min_n(i) = least(block(i), block(i-b), block(i-2b), ...)``.
+  Spans up to 30 use 5-row blocks (a short sliding frame), spans 60, 90
+  and 180 use the 30-row result as the block.  ``lag`` returns NULL before
+  the first row and ``least`` skips NULLs, which gives the shorter frames
+  of young symbols exactly.  The pass has three window layers in all.
 
 Values that screens compare stay exact decimals; ``as_output`` helpers cast
 to double for reporting.  A duplicated (symbol, date1) key stops the job:
@@ -50,17 +50,16 @@ def last_rows(n: int):
     return by_symbol().rowsBetween(-(n - 1), Window.currentRow)
 
 
-# How each trailing min/max span is assembled: span -> (span_now, span_back, offset)
-# meaning least(x_span_now(i), x_span_back(i - offset)).
-_HIGH_LOW_STEPS = [
-    (10, (5, 5, 5)),
-    (15, (10, 5, 10)),
-    (20, (10, 10, 10)),
-    (30, (15, 15, 15)),
-    (60, (30, 30, 30)),
-    (90, (60, 30, 60)),
-    (180, (90, 90, 90)),
-]
+# Trailing min/max spans built from blocks: span -> (block span, block count).
+SMALL_BLOCK, LARGE_BLOCK = 5, 30
+_BLOCKS = {10: (5, 2), 15: (5, 3), 20: (5, 4), 30: (5, 6), 60: (30, 2), 90: (30, 3), 180: (30, 6)}
+
+
+def _blocks(kind: str, span: int):
+    block, count = _BLOCKS[span]
+    base = f"{kind}{block}"
+    pick = F.least if kind == "min" else F.greatest
+    return pick(F.col(base), *[F.lag(base, block * k).over(by_symbol()) for k in range(1, count)])
 
 
 def _run_sum(name: str, scale: int) -> Column:
@@ -76,10 +75,6 @@ def _frame_count(cnt: str, span: int) -> Column:
     return F.col(cnt) - F.coalesce(F.lag(cnt, span).over(by_symbol()), F.lit(0))
 
 
-def _hl_name(kind: str, span: int) -> str:
-    return f"{kind}{span}"
-
-
 def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
     """All trailing indicators of every clean bar of one market.
 
@@ -100,14 +95,14 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
     us = mkt.is_us
     cols = bars.columns
 
-    # Layer 1: running sums and counts, 5-row min/max, key check.
+    # Layer 1: running sums and counts, 5-row min/max, previous date for the key check.
     layer1 = [
         _run_sum("close", 18).alias("_s_close"),
         F.count("close").over(running()).alias("_n_close"),
         _run_sum("volume", 18).alias("_s_vol"),
         F.count("volume").over(running()).alias("_n_vol"),
-        F.min("close").over(last_rows(5)).alias("min5"),
-        F.max("close").over(last_rows(5)).alias("max5"),
+        F.min("close").over(last_rows(SMALL_BLOCK)).alias("min5"),
+        F.max("close").over(last_rows(SMALL_BLOCK)).alias("max5"),
         F.lag("date1").over(by_symbol()).alias("_prev_date"),
     ]
     day_range = F.round(F.try_divide(F.col("high"), F.col("low")), 6)
@@ -137,7 +132,7 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         *[F.when(dup, key_error.cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in guarded],
     )
 
-    # Layer 2: frame sums from running sums; 10- and 15-row min/max.
+    # Layer 2: frame sums from running sums; min/max up to 30 rows from 5-row blocks.
     def mean(run: str, cnt: str, span: int) -> Column:
         n = _frame_count(cnt, span)
         return F.when(n > 0, _frame_sum(run, span) / n)
@@ -147,6 +142,8 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         F.round(mean("_s_vol", "_n_vol", 10), 2).alias("volume_ma10"),
         F.when(_frame_count("_n_range", 20) > 0, _frame_sum("_s_range", 20)).alias("avg_range"),
     ]
+    for n in (10, 15, 20, 30):
+        layer2 += [_blocks("min", n).alias(f"min{n}"), _blocks("max", n).alias(f"max{n}")]
     if us:
         layer2.append(
             F.when(_frame_count("_n_vol", 90) > 0, _frame_sum("_s_vol", 90)).alias("volume_sum90")
@@ -161,23 +158,22 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         ]
     df = df.select("*", *layer2)
 
-    # Trailing min/max built by doubling, one window layer per dependency level.
-    have = {5}
-    pending = list(_HIGH_LOW_STEPS)
-    while pending:
-        ready = [(n, s) for n, s in pending if s[0] in have and s[1] in have]
-        exprs = []
-        for n, (now, back, offset) in ready:
-            for kind, pick in (("min", F.least), ("max", F.greatest)):
-                exprs.append(
-                    pick(
-                        F.col(_hl_name(kind, now)),
-                        F.lag(_hl_name(kind, back), offset).over(by_symbol()),
-                    ).alias(_hl_name(kind, n))
-                )
-        df = df.select("*", *exprs)
-        have |= {n for n, _ in ready}
-        pending = [p for p in pending if p[0] not in have]
+    if us:
+        dollar = F.col("volume_ma10") * F.col("close")
+        df = df.select(
+            "*",
+            dollar.alias("dollar_volume"),
+            F.coalesce(dollar > dec(US_MIN_DOLLAR_VOLUME), F.lit(False)).alias("liquid"),
+        )
+
+    # Layer 3: min/max over 60, 90 and 180 rows from 30-row blocks, and the
+    # symbol's previous bar for two-session patterns (pruned when unused).
+    df = df.select(
+        "*",
+        *[e for n in (60, 90, 180) for e in (_blocks("min", n).alias(f"min{n}"),
+                                             _blocks("max", n).alias(f"max{n}"))],
+        *[F.lag(c).over(by_symbol()).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
+    )
 
     # Row-level results.
     out = [
@@ -199,21 +195,11 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
         out.append(F.when(F.col("close") > F.col(f"ma{n}"), 1).otherwise(0).alias(f"above{n}"))
     out.append(label(mkt.prefix, F.col("symbol"), replace_marks=not us).alias("label"))
     if us:
-        dollar = F.col("volume_ma10") * F.col("close")
-        out += [
-            "volume_sum90",
-            dollar.alias("dollar_volume"),
-            F.coalesce(dollar > dec(US_MIN_DOLLAR_VOLUME), F.lit(False)).alias("liquid"),
-        ]
+        out += ["volume_sum90", "dollar_volume"]
     else:
-        out += ["ma20lacs", "liquid"]
-    df = df.select(*out)
-
-    # The symbol's previous bar, for two-session patterns (pruned when unused).
-    return df.select(
-        "*",
-        *[F.lag(c).over(by_symbol()).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
-    )
+        out.append("ma20lacs")
+    out += ["liquid", *[f"prev_{c}" for c in ("date1", "open", "close", "liquid")]]
+    return df.select(*out)
 
 
 def drawdown(n: int) -> Column:
