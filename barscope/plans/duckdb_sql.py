@@ -395,3 +395,18 @@ NYSE_SCREEN_JOB_SQL = _job_us("nyse")
 NASDAQ_SCREEN_JOB_SQL = _job_us("nasdaq")
 INDIA_SCREEN_JOB_SQL = _job_india()
 ALL_MARKETS_WATCHLISTS_SQL = _all_markets()
+
+
+def _backfill(m: str, start: str = "2024-07-01", end: str = "2024-08-30") -> str:
+    ind = indicators_sql(m, end)
+    lists = [(f"{m}_million", LOW_PRICED_RUNNER), (f"{m}_ma15_move", US_MOVER_15),
+             (f"{m}_combine", f"(({US_MOVER_30}) OR ({US_MOVER_90}) OR ({US_MOVER_180}))"),
+             (f"{m}_best_stocks", BEST_STOCKS)]
+    return " UNION ".join(
+        f"SELECT date1 AS as_of, '{n}' AS list, label FROM ({ind}) i WHERE liquid AND ({c}) "
+        f"AND label IS NOT NULL AND date1 BETWEEN DATE '{start}' AND DATE '{end}'"
+        for n, c in lists
+    )
+
+
+BACKFILL_DAILY_WATCHLISTS_SQL = _backfill("nyse")
