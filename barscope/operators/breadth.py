@@ -38,13 +38,14 @@ def breadth_row(snap: DataFrame, market: str, as_of, is_us: bool) -> DataFrame:
     return snap.agg(*counts).select(F.lit(market).alias("market"), F.lit(as_of).alias("as_of"), "*")
 
 
-def breadth_by_date(ind: DataFrame, market: str) -> DataFrame:
-    """US breadth of every session date of an indicator table, gate applied per row.
+def breadth_by_date(ind: DataFrame, market: str, is_us: bool = True) -> DataFrame:
+    """Breadth of every session date of an indicator table, gate applied per row.
 
     Grouping all clean rows by date (not just gated ones) gives every session
     with a clean bar a row, zeros included; the partial aggregation runs
     map-side, so the shuffle carries one small row per date and task.
     """
-    return ind.groupBy("date1").agg(*us_counts(F.col("liquid"))).select(
+    counts = us_counts(F.col("liquid")) if is_us else india_counts(F.col("liquid"))
+    return ind.groupBy("date1").agg(*counts).select(
         F.lit(market).alias("market"), "*"
     )

@@ -34,3 +34,10 @@ def market_breadth_history(spark: SparkSession, root: str) -> DataFrame:
     return union_all([
         breadth_by_date(market_indicators(spark, root, name), name) for name in ("nyse", "nasdaq")
     ])
+
+
+def india_breadth_history(spark: SparkSession, root: str) -> DataFrame:
+    """Indian breadth for every session date of BSE and NSE, from one indicator pass each."""
+    return union_all([
+        breadth_by_date(market_indicators(spark, root, name), name, is_us=False) for name in ("bse", "nse")
+    ])

@@ -219,6 +219,15 @@ def _breadth_history_us(m: str) -> str:
 FROM ({indicators_sql(m)}) s GROUP BY date1"""
 
 
+def _breadth_history_india(m: str) -> str:
+    return f"""SELECT '{m}' AS market, date1,
+  count(*) FILTER (WHERE liquid AND close > 5) AS total,
+  count(*) FILTER (WHERE liquid AND above10 = 1) AS above10,
+  count(*) FILTER (WHERE liquid AND above20 = 1) AS above20,
+  count(*) FILTER (WHERE liquid AND above50 = 1) AS above50
+FROM ({indicators_sql(m)}) s GROUP BY date1"""
+
+
 def _raw_valid_us(m: str) -> str:
     return f"""SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{{8}}')
                      THEN try_strptime(date, '%Y%m%d')::DATE END AS date1 FROM {TABLE[m]}"""
@@ -387,6 +396,7 @@ FROM ({clean_sql('nyse')}) c
 WHERE close IS NOT NULL AND preclose IS NOT NULL AND preclose <> 0 AND pctchange IS NOT NULL
   AND abs(pctchange - 100 * (close / preclose - 1)) > 0.0001"""
 MARKET_BREADTH_HISTORY_SQL = " UNION ALL ".join(_breadth_history_us(m) for m in ("nyse", "nasdaq"))
+INDIA_BREADTH_HISTORY_SQL = " UNION ALL ".join(_breadth_history_india(m) for m in ("bse", "nse"))
 MOVER_15_HISTORY_SQL = " UNION ALL ".join(_history_mover_15(m) for m in TABLE)
 PATTERN_HISTORY_SQL = _pattern_history("bse")
 FEATURE_HISTORY_SQL = _feature_history()

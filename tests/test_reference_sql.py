@@ -51,6 +51,7 @@ CASES = {
     "us_market_breadth": (breadth.us_market_breadth, sql.US_MARKET_BREADTH_SQL),
     "india_market_breadth": (breadth.india_market_breadth, sql.INDIA_MARKET_BREADTH_SQL),
     "market_breadth_history": (breadth.market_breadth_history, sql.MARKET_BREADTH_HISTORY_SQL),
+    "india_breadth_history": (breadth.india_breadth_history, sql.INDIA_BREADTH_HISTORY_SQL),
     "mover_15_history": (history.mover_15_history, sql.MOVER_15_HISTORY_SQL),
     "pattern_history": (history.pattern_history, sql.PATTERN_HISTORY_SQL),
     "feature_history": (history.feature_history, sql.FEATURE_HISTORY_SQL),
