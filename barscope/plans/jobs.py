@@ -23,7 +23,7 @@ from barscope.plans.screening import labels, only_in, pattern_pairs, snapshot_of
 from barscope.plans.sinks import (
     read_list, read_pairs_csv, union_all, write_list, write_pairs_csv, write_report,
 )
-from barscope.session import job_output
+from barscope.session import job_output, shared_dir
 from barscope.sources.bars import load_bars
 from barscope.sources.shares import load_outstanding
 from barscope.sources.bars import table_path
@@ -33,6 +33,17 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for a market's gated snapshot (a few rows per symbol) that many
+    screens read: each screen prunes different columns, so without it the
+    planner could not share one indicator pass between them.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def quarantine_bad_dates(spark: SparkSession, root: str, market: str, path: str) -> None:
     """Raw rows whose session date does not parse, with the reason, as a table."""
     mkt = _market(market)
@@ -163,7 +174,11 @@ def _tagged(df: DataFrame, market: str, screen: str) -> DataFrame:
 
 
 def all_screens(spark: SparkSession, root: str, us_as_of=None, india_as_of=None, prev=None) -> DataFrame:
-    """Every screen of every market: ``market, screen, label`` (not written)."""
+    """Every screen of every market: ``market, screen, label`` (not written).
+
+    Each market's indicator pass runs once: its gated rows of the run's
+    date(s) are materialised first, then every screen filters those rows.
+    """
     us_day = as_date(us_as_of, US_AS_OF)
     in_day, before = as_date(india_as_of, INDIA_AS_OF), as_date(prev, INDIA_PREV)
     shares = load_outstanding(spark, table_path(root, "outstanding_shares")).select(
@@ -171,13 +186,13 @@ def all_screens(spark: SparkSession, root: str, us_as_of=None, india_as_of=None,
     )
     frames = []
     for m in ("nyse", "nasdaq"):
-        snap = snapshot_of(market_indicators(spark, root, m, us_day), us_day)
+        snap = _materialised(spark, snapshot_of(market_indicators(spark, root, m, us_day), us_day))
         for screen, cond in US_SCREENS.items():
             frames.append(_tagged(labels(snap, cond()), m, screen))
         frames.append(_tagged(labels(snap.join(shares, "symbol"), S.float_rotation()), m, "float_rotation"))
     movers = {}
     for m in ("bse", "nse"):
-        two = india_days(spark, root, m, in_day, before)
+        two = _materialised(spark, india_days(spark, root, m, in_day, before))
         snap = two.filter(F.col("date1") == F.lit(in_day))
         for screen, cond in INDIA_SCREENS.items():
             frames.append(_tagged(labels(snap, cond()), m, screen))
