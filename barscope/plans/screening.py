@@ -187,20 +187,29 @@ def narrow_days_in_universe(spark, root, market="nyse", as_of=None) -> DataFrame
 
 
 def new_mover_entries(spark, root, market="nyse", as_of=None) -> DataFrame:
-    """Labels on the 15-session mover list at ``as_of`` but not on the previous session."""
+    """Labels on the 15-session mover list at ``as_of`` but not on the previous session.
+
+    The previous session (greatest date below ``as_of`` with a clean bar) is a
+    scalar subquery; the mover rows of both sessions come from one indicator
+    pass and are grouped by label.
+    """
     mkt = _market(market)
     day = as_date(as_of, mkt.default_as_of)
     ind = market_indicators(spark, root, mkt, day)
-    # previous session of the market: greatest date below as_of with a clean bar
-    prev = ind.filter(F.col("date1") < F.lit(day)).agg(F.max("date1").alias("prev"))
-    today = labels(snapshot_of(ind, day), S.mover_15(mkt.is_us))
-    # equi-join with the one-row ``prev`` table picks that session's rows
-    before = (
-        ind.join(F.broadcast(prev), F.col("date1") == F.col("prev"))
-        .filter(F.col("liquid") & S.mover_15(mkt.is_us))
+    prev = ind.filter(F.col("date1") < F.lit(day)).select(F.max("date1")).scalar()
+    on_day = F.col("date1") == F.lit(day)
+    movers = ind.filter(
+        (on_day | (F.col("date1") == prev))
+        & F.col("liquid")
+        & S.mover_15(mkt.is_us)
+        & F.col("label").isNotNull()
+    )
+    return (
+        movers.groupBy("label")
+        .agg(F.max(on_day).alias("today"), F.max(~on_day).alias("before"))
+        .filter(F.col("today") & ~F.col("before"))
         .select("label")
     )
-    return today.join(before, "label", "left_anti")
 
 
 # --- India screens ----------------------------------------------------------------
@@ -254,13 +263,22 @@ def india_union_15(spark, root, as_of=None) -> DataFrame:
 
 
 def pattern_pairs(ind: DataFrame, as_of: dt.date, prev: dt.date) -> DataFrame:
-    """Labels passing the two-session candle test between gated bars on ``prev`` and ``as_of``."""
-    gated = ind.filter(F.col("liquid"))
-    t = gated.filter(F.col("date1") == F.lit(as_of)).alias("t")
-    y = gated.filter(F.col("date1") == F.lit(prev)).alias("y")
+    """Labels passing the two-session candle test between gated bars on ``prev`` and ``as_of``.
+
+    A symbol has at most one bar per session, so grouping its gated bars of
+    the two dates by symbol lines up the pair without a self-join: the
+    indicator pass runs once, and its output is already partitioned by symbol.
+    """
+    pairs = (
+        ind.filter(F.col("liquid") & F.col("date1").isin(as_of, prev))
+        .groupBy("symbol")
+        .agg(
+            F.max(F.when(F.col("date1") == F.lit(as_of), F.struct("open", "close", "adr", "label"))).alias("t"),
+            F.max(F.when(F.col("date1") == F.lit(prev), F.struct("open", "close"))).alias("y"),
+        )
+    )
     return (
-        t.join(y, F.col("t.symbol") == F.col("y.symbol"))
-        .filter(
+        pairs.filter(
             S.two_session(F.col("t.open"), F.col("t.close"), F.col("t.adr"), F.col("y.open"), F.col("y.close"))
             & F.col("t.label").isNotNull()
         )
