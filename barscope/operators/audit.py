@@ -15,43 +15,59 @@ construction of the same rule; tests check both against each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 
-def by_key():
-    return Window.partitionBy("symbol", "date1")
-
-
 def classify_loads(loads: DataFrame, values: list[str]) -> DataFrame:
-    """Distinct raw rows with ``n`` (multiplicity) and ``status``."""
+    """Distinct raw rows with ``n`` (multiplicity) and ``status``.
+
+    Each key's latest ``loaded_at`` and the number of different rows at that
+    instant come from two aggregations, both combined map-side; the distinct
+    rows then join them on ``(symbol, date1, loaded_at)``.  A key loaded very
+    many times therefore spreads its rows over tasks by load instant, instead
+    of landing whole in one window group.
+    """
     cols = ["symbol", "date_text", "date1", *values, "loaded_at"]
     distinct = loads.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     bad = distinct.filter(F.col("date1").isNull()).withColumn("status", F.lit("bad_date"))
     valid = distinct.filter(F.col("date1").isNotNull())
-    valid = valid.withColumn("_latest", F.max("loaded_at").over(by_key()))
-    at_latest = F.col("loaded_at") == F.col("_latest")
-    valid = valid.withColumn("_n_latest", F.count(F.when(at_latest, 1)).over(by_key()))
+    latest = (
+        valid.groupBy("symbol", "date1", "loaded_at")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("symbol", "date1")
+        .agg(F.max(F.struct("loaded_at", "rows")).alias("top"))
+        .select("symbol", "date1", F.col("top.loaded_at").alias("loaded_at"), F.col("top.rows").alias("_n_latest"))
+    )
     status = (
-        F.when(~at_latest, F.lit("superseded"))
+        F.when(F.col("_n_latest").isNull(), F.lit("superseded"))
         .when(F.col("_n_latest") > 1, F.lit("conflict"))
         .otherwise(F.lit("kept"))
     )
-    valid = valid.withColumn("status", status).drop("_latest", "_n_latest")
+    valid = valid.join(latest, ["symbol", "date1", "loaded_at"], "left").select(*cols, "n", status.alias("status"))
     return bad.unionByName(valid)
 
 
-def rejected_rows(classified: DataFrame) -> DataFrame:
-    """One row per refused raw row (repeats included): ``symbol, date_text, loaded_at, reason``."""
-    refused = classified.filter(F.col("status").isin("bad_date", "conflict"))
-    return refused.select(
-        "symbol",
-        "date_text",
-        "loaded_at",
-        F.col("status").alias("reason"),
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+def rejected_rows(loads: DataFrame, classified: DataFrame) -> DataFrame:
+    """One row per refused raw row (repeats included): ``symbol, date_text, loaded_at, reason``.
+
+    Refused rows are picked from the raw loads themselves: rows without a
+    valid session date, and rows loaded at an instant that ``classified``
+    marks as a conflict of their key.  Repeats stay as they were loaded, so
+    no row is multiplied back from a count.
+    """
+    out = ["symbol", "date_text", "loaded_at"]
+    bad = loads.filter(F.col("date1").isNull()).select(*out, F.lit("bad_date").alias("reason"))
+    instants = (
+        classified.filter(F.col("status") == "conflict").select("symbol", "date1", "loaded_at").distinct()
+    )
+    conflicts = (
+        loads.filter(F.col("date1").isNotNull())
+        .join(instants, ["symbol", "date1", "loaded_at"])
+        .select(*out, F.lit("conflict").alias("reason"))
+    )
+    return bad.unionByName(conflicts)
 
 
 def quality_counts(classified: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ def _classified(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def market_rejects(spark: SparkSession, root: str, market: str) -> DataFrame:
     """Refused raw rows of one market: ``market, symbol, date_text, loaded_at, reason``."""
-    rows = rejected_rows(_classified(spark, root, market))
-    return rows.select(F.lit(_market(market).name).alias("market"), "*")
+    mkt = _market(market)
+    loads = load_bars(spark, root, mkt)
+    rows = rejected_rows(loads, classify_loads(loads, value_columns(mkt.is_us)))
+    return rows.select(F.lit(mkt.name).alias("market"), "*")
 
 
 def bar_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -420,3 +420,53 @@ def _backfill(m: str, start: str = "2024-07-01", end: str = "2024-08-30") -> str
 
 
 BACKFILL_DAILY_WATCHLISTS_SQL = _backfill("nyse")
+
+
+def _raw_audit(m: str) -> str:
+    """Raw rows of a market: the date text, the session date (NULL unless valid) and the values."""
+    if _is_us(m):
+        return f"""SELECT symbol, date AS date_text,
+  CASE WHEN regexp_full_match(date, '[0-9]{{8}}') THEN try_strptime(date, '%Y%m%d')::DATE END AS date1,
+  open, high, low, close, volume, preclose, stockpctchange AS pctchange, loaded_at FROM {TABLE[m]}"""
+    return f"""SELECT symbol, strftime(date1, '%Y-%m-%d') AS date_text, date1,
+  isin, open, high, low, close, volume, in_lacs, pctchange, loaded_at FROM {TABLE[m]}"""
+
+
+def _conflict_instants(m: str) -> str:
+    """(symbol, date1, loaded_at) of keys whose latest instant holds more than one different row."""
+    return f"""SELECT symbol, date1, loaded_at FROM (
+  SELECT * FROM (SELECT DISTINCT * FROM ({_raw_audit(m)}) r WHERE date1 IS NOT NULL) d
+  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY symbol, date1)
+) l GROUP BY symbol, date1, loaded_at HAVING count(*) > 1"""
+
+
+def _rejects(m: str) -> str:
+    raw = _raw_audit(m)
+    return f"""SELECT '{m}' AS market, symbol, date_text, loaded_at, 'bad_date' AS reason
+FROM ({raw}) r WHERE date1 IS NULL
+UNION ALL
+SELECT '{m}' AS market, r.symbol, r.date_text, r.loaded_at, 'conflict' AS reason
+FROM ({raw}) r JOIN ({_conflict_instants(m)}) c
+  ON r.symbol = c.symbol AND r.date1 = c.date1 AND r.loaded_at = c.loaded_at"""
+
+
+def _quality(m: str) -> str:
+    raw, clean, conflicts = _raw_audit(m), clean_sql(m), _conflict_instants(m)
+    rest = f"""SELECT r.* FROM ({raw}) r WHERE r.date1 IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ({conflicts}) c WHERE c.symbol = r.symbol AND c.date1 = r.date1 AND c.loaded_at = r.loaded_at)"""
+    distinct_rest = f"SELECT count(*) FROM (SELECT DISTINCT * FROM ({rest}) x) y"
+    return f"""SELECT '{m}' AS market,
+  (SELECT count(*) FROM ({raw}) r) AS raw_rows,
+  (SELECT count(*) FROM ({rest}) x) - ({distinct_rest}) AS exact_repeats,
+  ({distinct_rest}) - (SELECT count(*) FROM ({clean}) k) AS superseded,
+  (SELECT count(*) FROM ({raw}) r WHERE date1 IS NULL) AS bad_dates,
+  (SELECT count(*) FROM ({raw}) r JOIN ({conflicts}) c
+     ON r.symbol = c.symbol AND r.date1 = c.date1 AND r.loaded_at = c.loaded_at) AS conflicts,
+  (SELECT count(*) FROM ({clean}) k) AS clean_rows,
+  (SELECT count(*) FILTER (WHERE close IS NULL) FROM ({clean}) k) AS null_close,
+  (SELECT count(*) FILTER (WHERE volume IS NULL) FROM ({clean}) k) AS null_volume,
+  (SELECT count(*) FILTER (WHERE low = 0) FROM ({clean}) k) AS zero_low"""
+
+
+BAR_REJECTS_SQL = " UNION ALL ".join(_rejects(m) for m in TABLE)
+BAR_QUALITY_REPORT_SQL = " UNION ALL ".join(_quality(m) for m in TABLE)

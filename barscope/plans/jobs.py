@@ -50,7 +50,7 @@ def quarantine_bad_dates(spark: SparkSession, root: str, market: str, path: str)
     bad = load_bars(spark, root, mkt).filter(F.col("date1").isNull())
     bad.select(
         F.lit(mkt.name).alias("market"), "symbol", "date_text", "loaded_at", F.lit("bad_date").alias("reason")
-    ).coalesce(1).write.mode("overwrite").parquet(path)
+    ).hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 # --- US -------------------------------------------------------------------------

@@ -48,7 +48,8 @@ def store_clean_bars(spark: SparkSession, root: str, market: str, out: str) -> t
     """
     mkt = _market(market)
     values = value_columns(mkt.is_us)
-    classified = classify_loads(load_bars(spark, root, mkt), values).persist(StorageLevel.MEMORY_AND_DISK)
+    loads = load_bars(spark, root, mkt)
+    classified = classify_loads(loads, values).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = classified.filter(F.col("status") == "kept").select(
             "symbol", "date1", *values, "loaded_at", session_month()
@@ -60,8 +61,8 @@ def store_clean_bars(spark: SparkSession, root: str, market: str, out: str) -> t
             .partitionBy("month")
             .parquet(clean_path)
         )
-        rejects = rejected_rows(classified).select(F.lit(mkt.name).alias("market"), "*")
-        rejects.coalesce(1).write.mode("overwrite").parquet(quarantine_path)
+        rejects = rejected_rows(loads, classified).select(F.lit(mkt.name).alias("market"), "*")
+        rejects.hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
     finally:
         classified.unpersist()
     return clean_path, quarantine_path

@@ -12,6 +12,8 @@ from tests.compare import duckdb_rows, mismatches
 CASES = {
     "clean_us_bars": (store.stored_clean_bars_us, sql.CLEAN_US_BARS_SQL),
     "clean_india_bars": (store.stored_clean_bars_india, sql.CLEAN_INDIA_BARS_SQL),
+    "bar_rejects": (audit.bar_rejects, sql.BAR_REJECTS_SQL),
+    "bar_quality_report": (audit.bar_quality_report, sql.BAR_QUALITY_REPORT_SQL),
     "duplicate_bar_keys": (audit.duplicate_bar_keys, sql.DUPLICATE_BAR_KEYS_SQL),
     "day_change_consistency": (audit.day_change_consistency, sql.DAY_CHANGE_CONSISTENCY_SQL),
     "outstanding_shares_load": (shares.outstanding_shares_load, sql.OUTSTANDING_SHARES_LOAD_SQL),
