@@ -22,6 +22,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def windows(words: list[bytes], size: int) -> np.ndarray:
+    """Fingerprints of all runs of ``size`` words, in their order; there must be so many words."""
+    hashes = np.array([*map(xxhash.xxh3_64_intdigest, words)], np.uint64)
+    out = np.full(len(hashes) - size + 1, size, np.uint64)
+    for k in range(size):
+        out = _mixed(out * _MULTIPLIER + hashes[k : len(hashes) - size + 1 + k])
+    return out
+
+
 def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct fingerprints of the text's shingles of ``width`` words.
 
@@ -29,14 +38,7 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     set is empty.
     """
     words = words_of(text)
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-    size = min(width, len(hashes))
-    out = np.full(len(hashes) - size + 1, size, np.uint64)
-    for k in range(size):
-        out = _mixed(out * _MULTIPLIER + hashes[k : len(hashes) - size + 1 + k])
-    return np.unique(out)
+    return np.unique(windows(words, min(width, len(words)))) if words else np.empty(0, np.uint64)
 
 
 def circulant_signature(shingles: np.ndarray, size: int) -> np.ndarray:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from barscope.session import shared_dir
 #: Most rows that ``possible_matches`` broadcasts, each one long.
 FILTER_SLOTS = 1 << 20
 
+#: Bytes of text that ``slices`` puts together.
+SLICE_BYTES = 16_000_000
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table (doc_id, text, lang, source, n_chars) of a data folder."""
@@ -41,3 +46,23 @@ def possible_matches(df: DataFrame, key: Column, keys: DataFrame, slots: int = F
 
     taken = keys.select(slot(F.col(keys.columns[0])).alias("_slot")).distinct()
     return df.join(F.broadcast(taken), slot(key) == taken["_slot"], "left_semi")
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces with at most ``most`` bytes in ``column``, or one longer text."""
+    for batch in batches:
+        start = held = 0
+        for row, text in enumerate(batch.column(column)):
+            size = text.as_buffer().size if text.is_valid else 0
+            if row > start and held + size > most:
+                yield batch.slice(start, row - start)
+                start, held = row, 0
+            held += size
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose doc_id is in ``dropped`` (doc_id). Rows without one stay."""
+    dropped = dropped.where("doc_id is not null").distinct()
+    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["doc_id"], "left_anti")
