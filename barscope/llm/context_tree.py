@@ -67,8 +67,10 @@ def _counted(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
         zeros.append(np.add.reduceat(counts * (1 - bit.astype(float)), first))
     if not keys:
         return np.empty(0, np.uint64), np.empty(0), np.empty(0)
-    order = np.argsort(np.concatenate(keys))
-    return np.concatenate(keys)[order], np.concatenate(zeros)[order], np.concatenate(ones)[order]
+    nodes = np.concatenate(keys)
+    order = np.argsort(nodes)
+    del keys
+    return nodes[order], np.concatenate(zeros)[order], np.concatenate(ones)[order]
 
 
 def _lgamma(x: np.ndarray) -> np.ndarray:
@@ -81,9 +83,13 @@ def _lgamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _lgamma(zeros + 0.5) + _lgamma(ones + 0.5) - _lgamma(zeros + ones + 1.0) - math.log(math.pi)
+def _kt(zeros: np.ndarray, ones: np.ndarray, rows: int = 1 << 17) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of so many zeros and ones, ``rows`` at a time."""
+    out = np.empty(len(zeros))
+    for i in range(0, len(out), rows):
+        a, b = zeros[i : i + rows], ones[i : i + rows]
+        out[i : i + rows] = _lgamma(a + 0.5) + _lgamma(b + 0.5) - _lgamma(a + b + 1.0) - math.log(math.pi)
+    return out
 
 
 def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[Nodes]:

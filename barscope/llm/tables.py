@@ -15,7 +15,7 @@ from barscope.session import shared_dir
 FILTER_SLOTS = 1 << 20
 
 #: Bytes of text that ``slices`` puts together.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
