@@ -110,7 +110,7 @@ def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[Nodes]:
         else:
             longer, coded_below = below
             parent = np.searchsorted(nodes, longer & np.uint64((1 << 8 * (length + 1)) - 1))
-            children = np.bincount(parent, coded_below, len(nodes))
+            children = np.bincount(parent, coded_below, len(nodes)).astype(float)
             children[np.bincount(parent, minlength=len(nodes)) == 0] = -np.inf
             gains.append(own - children)
             weighted = np.logaddexp(own, children) - math.log(2)

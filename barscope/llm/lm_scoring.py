@@ -15,10 +15,10 @@ from barscope.llm.shingles import words_of
 from barscope.llm.tables import slices, stored
 
 #: Contexts of the tree at most. The least frequent ones beyond are left to the shorter contexts they end in.
-TREE_CONTEXTS = 1 << 18
+TREE_CONTEXTS = 1 << 17
 
 #: Words at most whose counts are sent to every task; counts of the others are joined.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 19
 
 #: Added to every word's count in the baseline.
 SMOOTHING = 0.1
