@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.llm.encoding import encoder
+from barscope.llm.encoding import byte_level_encoder
 
 SEQUENCE_TOKENS = 2048
 
@@ -75,8 +74,8 @@ SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """All documents (doc_id, text) as pieces of token sequences of at most ``capacity`` ids.
 
-    Every text is encoded whole with the ``tokenizers`` file at ``tokenizer`` (a path that all
-    executors have) and followed by ``end_id``. Null texts count as empty and give that id alone.
+    Every text is encoded whole with the byte-level ``tokenizers`` file at ``tokenizer`` (a path that
+    all executors have) and followed by ``end_id``. Null texts count as empty and give that id alone.
     Rows that repeat are packed as often as they come.
 
     Returns a row for each piece: doc_id, start (ids of its document before it), ids
@@ -87,7 +86,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENC
     end = np.array([end_id], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = encoder(tokenizer).ids, HarmonicBins(capacity)
+        encode, bins = byte_level_encoder(tokenizer).ids, HarmonicBins(capacity)
         sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << _PARTITION_SHIFT
         rows: list[tuple] = []
         held = 0
@@ -131,8 +130,3 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
-
-
-def default_tokenizer() -> str:
-    """Path of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
