@@ -62,7 +62,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 0, most: int = SLICE
             yield batch.slice(start)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose doc_id is in ``dropped`` (doc_id). Rows without one stay."""
-    dropped = dropped.where("doc_id is not null").distinct()
-    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["doc_id"], "left_anti")
+def without(docs: DataFrame, dropped: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
+    """``docs`` but for the rows whose doc_id is in ``dropped`` (doc_id). Rows without one stay.
+
+    Rows that share no hash slot with a dropped one are passed on where they are; only the
+    others are shuffled and compared by doc_id.
+    """
+    dropped = stored(dropped.where("doc_id is not null").distinct(), "dropped")
+    slot = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(slots))
+    taken = F.broadcast(dropped.select(slot(F.col("doc_id")).alias("_slot")).distinct())
+    near = slot(docs["doc_id"]) == taken["_slot"]
+    compared = docs.join(taken, near, "left_semi")
+    compared = compared.join(dropped, compared["doc_id"].cast("long") == dropped["doc_id"], "left_anti")
+    return docs.join(taken, near, "left_anti").union(compared)
