@@ -212,7 +212,10 @@ def all_markets_watchlists(spark: SparkSession, root: str, us_as_of=None, india_
     path = out or job_output(spark, "all_markets_watchlists", root)
     rows = all_screens(spark, root, us_as_of, india_as_of, prev)
     rows.hint("rebalance", "market", "screen").write.mode("overwrite").partitionBy("market", "screen").text(path)
-    return spark.read.text(path).select("market", "screen", F.col("value").alias("label"))
+    written = spark.read.text(path)
+    if "market" not in written.columns:  # no list had a row, so there are no folders by market
+        return spark.createDataFrame([], "market string, screen string, label string")
+    return written.select("market", "screen", F.col("value").alias("label"))
 
 
 # --- export -----------------------------------------------------------------------
@@ -224,6 +227,7 @@ def snapshot_export(spark: SparkSession, root: str, market: str = "nyse", as_of=
 
     mkt = _market(market)
     path = out or job_output(spark, f"snapshot_export_{mkt.name}", root)
-    report = snapshot_report(liquid_snapshot(spark, root, mkt, as_of), mkt)
+    # stored first, so that the indicator pass keeps its tasks and runs once
+    report = _materialised(spark, snapshot_report(liquid_snapshot(spark, root, mkt, as_of), mkt))
     write_report(report, path)
     return report.select("symbol", "date1", "close", "adr", "label")

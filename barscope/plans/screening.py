@@ -183,7 +183,11 @@ def narrow_days_in_universe(spark, root, market="nyse", as_of=None) -> DataFrame
     """Narrow-day labels that are also in the market's combined mover universe."""
     mkt = _market(market)
     snap = liquid_snapshot(spark, root, mkt, as_of)
-    return labels(snap, S.narrow_day() & S.combined_universe(mkt.is_us))
+    # several symbols may share a label: each test may hold on any of them
+    by_label = snap.filter(F.col("label").isNotNull()).groupBy("label").agg(
+        F.max(S.narrow_day()).alias("narrow"), F.max(S.combined_universe(mkt.is_us)).alias("moved")
+    )
+    return by_label.filter(F.col("narrow") & F.col("moved")).select("label")
 
 
 def new_mover_entries(spark, root, market="nyse", as_of=None) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Spark's CSV writer trims values unless told not to.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_list(labels: DataFrame, path: str) -> None:
     """One text folder, one label per line, overwrite."""
@@ -26,17 +29,17 @@ def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     """Headerless two-column CSV (``symbol, label``), overwrite."""
-    pairs.select("symbol", "label").coalesce(1).write.mode("overwrite").csv(path)
+    pairs.select("symbol", "label").coalesce(1).write.mode("overwrite").options(**KEEP_BLANKS).csv(path)
 
 
 def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("label", T.StringType())])
-    return spark.read.schema(schema).csv(path)
+    return spark.read.schema(schema).options(**KEEP_BLANKS).csv(path)
 
 
 def write_report(report: DataFrame, path: str) -> None:
     """Small report as one header CSV file, overwrite."""
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    report.coalesce(1).write.mode("overwrite").option("header", True).options(**KEEP_BLANKS).csv(path)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -32,13 +32,13 @@ def _next_month(d: dt.date) -> dt.date:
 
 
 def month_predicates(first: dt.date, last: dt.date, is_us: bool, as_of: dt.date | None = None) -> list[str]:
-    """One WHERE clause per session month in [first, last], plus one for every other row.
+    """One WHERE clause per session month from ``first`` to ``last`` or ``as_of``, plus one for every other row.
 
     The month ranges are contiguous and the last clause covers what lies
     outside them (and NULL), so each row is read by exactly one query.
-    With ``as_of`` every clause also stops at that date.
+    With ``as_of`` the months end there, before or after ``last``, and no later row is read.
     """
-    end = min(last, as_of) if as_of else last
+    end = as_of or last
     bounds = [dt.date(first.year, first.month, 1)]
     while bounds[-1] <= end:
         bounds.append(_next_month(bounds[-1]))
