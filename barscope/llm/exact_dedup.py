@@ -16,7 +16,9 @@ def without_white_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[ \t-\r]+", "")
 
 
-def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, slots: int = FILTER_SLOTS) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, slots: int = FILTER_SLOTS, digests: bool = False
+) -> DataFrame:
     """Groups of documents whose texts are equal but for white space.
 
     ``docs`` needs doc_id and text; other columns are ignored. Of a group, the row with the
@@ -31,6 +33,9 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, slots: i
     another row have their full text hashed. The groups that survive are sent to the tasks
     as a set of at most ``slots`` hashes. A row that falls in it by chance is hashed in vain,
     which changes no result. Texts are never shuffled.
+
+    With ``digests``, all texts are hashed and text_sha256 is returned too: the SHA-256 of the
+    text without white space, in lower-case hex.
     """
     bare = without_white_space(F.col("text"))
     rows = docs.select(
@@ -46,9 +51,10 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, slots: i
     shared = rows.groupBy("size", "head").count().where("count > 1").select(slot.alias("slot"))
     shared = stored(shared.distinct(), "shared-prefixes")
 
-    survives = F.col("slot").isNotNull()
+    digest = F.sha2("bare", 256)
     hashed = rows.join(F.broadcast(shared), slot == shared["slot"], "left").select(
-        "doc_id", "n_chars", "size", "head", F.when(survives, F.sha2("bare", 256)).otherwise("").alias("full")
+        "doc_id", "n_chars", "size", "head", F.when(F.col("slot").isNotNull(), digest).otherwise("").alias("full"),
+        *[digest.alias("text_sha256")] * digests,
     )
     hashed = stored(hashed, "text-hashes")
     group = ["size", "head", "full"]
@@ -60,4 +66,5 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, slots: i
         keep.alias("keep_id"),
         "group_size",
         F.coalesce(F.col("doc_id") == keep, F.col("doc_id").isNull() & keep.isNull()).alias("kept"),
+        *["text_sha256"] * digests,
     )

@@ -40,10 +40,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with equal texts but for white space, and each text's SHA-256."""
-    docs = documents(spark, root)
-    digest = F.sha2(exact_dedup.without_white_space(F.col("text")), 256)
-    digests = docs.select("doc_id", digest.alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    return exact_dedup.exact_duplicates(documents(spark, root), digests=True)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

@@ -41,18 +41,16 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, one_blank: bool =
     """
     spark, version = docs.sparkSession, version_digest(tokenizer)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    content = F.regexp_replace(text, r"[ \t-\r]+", " ") if one_blank else text
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
-        F.unhex(F.sha2(content, 256)).alias("content"),
-    )
+    content = F.unhex(F.sha2(F.regexp_replace(text, r"[ \t-\r]+", " ") if one_blank else text, 256)).alias("content")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), content)
     rows = stored(rows, "text-digests")
 
     # one row stands for each missing text: the one with the smallest doc_id, null first
     missing = rows.groupBy("content").agg(F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("id"))
     missing = stored(missing.join(cached_counts(spark, cache, version), "content", "left_anti"), "uncounted-texts")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), text.alias("text"))
-    texts = possible_matches(texts, F.col("id"), missing.select("id")).join(missing, "id")
+    texts = possible_matches(texts, F.col("id"), missing.select("id")).select("*", content)
+    texts = texts.join(missing, ["id", "content"])  # rows may share a doc_id, or have none
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids

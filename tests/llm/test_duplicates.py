@@ -84,7 +84,9 @@ def test_exact_duplicates_equal_brute_force(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_exact_duplicates_without_doc_id(spark):
-    rows = [(None, "a", "", 0), (None, "b", "", 0), (2, "a", "", 0)]
-    got = exact_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == [(0, 0, 1, True), (0, 2, 2, False), (2, 2, 2, True)]
+def test_exact_duplicates_of_rows_without_or_with_equal_doc_id(spark):
+    rows = [(None, "a", "", 0), (None, "b", "", 0), (2, "a", "", 0), (3, "c", "", 0), (3, " d", "", 0)]
+    got = exact_duplicates(spark.createDataFrame(rows, SCHEMA), digests=True).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = [(0, 0, 1, True, "b"), (0, 2, 2, False, "a"), (2, 2, 2, True, "a"), (3, 3, 1, True, "c"), (3, 3, 1, True, "d")]
+    assert {(r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept, r.text_sha256) for r in got} == {(*w[:4], digest(w[4])) for w in want}

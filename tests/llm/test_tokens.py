@@ -36,6 +36,15 @@ def test_counts_equal_the_library_and_are_stored_once(spark, data_dir, tmp_out,
     assert {r.doc_id: r.n_tokens for r in other.collect()} != {i: n for i, (_, n) in want.items()}  # no count of another version is taken
 
 
+def test_rows_that_share_a_doc_id_or_have_none(spark, tmp_out):
+    rows = [(7, "one"), (7, "one two three"), (None, "four five"), (None, "six"), (None, None), (7, "one")]
+    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    got = token_counts(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_path("word_bpe_49k.json"), f"{tmp_out}/cache")
+    want = [(i, len(t or ""), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+    order = lambda r: (r[0] is None, *r[1:])
+    assert sorted(map(tuple, got.collect()), key=order) == sorted(want, key=order)
+
+
 def test_packed_ids_are_the_documents(spark, data_dir):
     docs, texts = documents(spark, data_dir)
     path = tokenizer_path("byte_bpe_50k.json")
