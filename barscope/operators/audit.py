@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+from barscope.operators.cleaning import KEY, as_states, reduce_latest
 
 def classify_loads(loads: DataFrame, values: list[str]) -> DataFrame:
     """Distinct raw rows with ``n`` (multiplicity) and ``status``.
@@ -49,19 +49,17 @@ def classify_loads(loads: DataFrame, values: list[str]) -> DataFrame:
     return bad.unionByName(valid)
 
 
-def rejected_rows(loads: DataFrame, classified: DataFrame) -> DataFrame:
+def rejected_rows(loads: DataFrame, values: list[str]) -> DataFrame:
     """One row per refused raw row (repeats included): ``symbol, date_text, loaded_at, reason``.
 
     Refused rows are picked from the raw loads themselves: rows without a
-    valid session date, and rows loaded at an instant that ``classified``
-    marks as a conflict of their key.  Repeats stay as they were loaded, so
-    no row is multiplied back from a count.
+    valid session date, and rows loaded at the latest instant of a key that
+    cleaning finds in conflict.  Those few keys come from the same map-side
+    reduction that makes clean bars; repeats stay as they were loaded.
     """
     out = ["symbol", "date_text", "loaded_at"]
     bad = loads.filter(F.col("date1").isNull()).select(*out, F.lit("bad_date").alias("reason"))
-    instants = (
-        classified.filter(F.col("status") == "conflict").select("symbol", "date1", "loaded_at").distinct()
-    )
+    instants = reduce_latest(as_states(loads, values), values).filter("conflict").select(*KEY, "loaded_at")
     conflicts = (
         loads.filter(F.col("date1").isNotNull())
         .join(instants, ["symbol", "date1", "loaded_at"])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from barscope.markets import MARKETS, market as _market
 from barscope.operators.audit import classify_loads, quality_counts, rejected_rows, repeated_keys
 from barscope.plans.bars import clean_market_bars
+from barscope.plans.store import REJECT_SCHEMA, write_rejects
+from barscope.session import job_output
 from barscope.sources.bars import load_bars
 from barscope.sources.schemas import value_columns
 
@@ -27,13 +29,14 @@ def market_rejects(spark: SparkSession, root: str, market: str) -> DataFrame:
     """Refused raw rows of one market: ``market, symbol, date_text, loaded_at, reason``."""
     mkt = _market(market)
     loads = load_bars(spark, root, mkt)
-    rows = rejected_rows(loads, classify_loads(loads, value_columns(mkt.is_us)))
-    return rows.select(F.lit(mkt.name).alias("market"), "*")
+    return rejected_rows(loads, value_columns(mkt.is_us)).select(F.lit(mkt.name).alias("market"), "*")
 
 
-def bar_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine list of refused raw rows across the four markets, with the reason."""
-    return _union([market_rejects(spark, root, name) for name in MARKETS])
+def bar_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine table of refused raw rows across the four markets, with the reason; returns the stored rows."""
+    path = out or job_output(spark, "bar_rejects", root)
+    write_rejects(_union([market_rejects(spark, root, name) for name in MARKETS]), path)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,8 @@ rows of date d in that pass are those the daily job would compute at d.
 
 Layout under ``out``:
 
-* ``lists/as_of=<date>/`` - the ``list, label`` rows of each date (a date
-  whose lists are all empty has no folder);
+* ``lists/as_of=<date>/`` - the ``list, label`` rows of each date (and
+  one without a list, so that every date has a folder);
 * ``_complete/`` - one row per finished date.
 
 A chunk of dates is written with dynamic partition overwrite (only its own
@@ -29,10 +29,14 @@ from pyspark.sql import types as T
 from barscope.markets import as_date, market as _market
 from barscope.operators import screens as S
 from barscope.plans.bars import market_indicators
-from barscope.session import job_output
+from barscope.session import job_output, shared_dir
 
 BACKFILL_START = dt.date(2024, 7, 1)
 BACKFILL_END = dt.date(2024, 8, 30)
+
+#: Sessions that are written and marked as complete together.
+MONTH_SESSIONS = 21
+
 DONE_SCHEMA = T.StructType([T.StructField("as_of", T.DateType())])
 LIST_SCHEMA = T.StructType([
     T.StructField("list", T.StringType()),
@@ -66,7 +70,7 @@ def _completed(spark: SparkSession, out: str) -> DataFrame:
 
 
 def backfill_us_watchlists(spark: SparkSession, root: str, market: str, start, end, out: str,
-                           chunk_sessions: int | None = None) -> DataFrame:
+                           chunk_sessions: int = MONTH_SESSIONS) -> DataFrame:
     """Write the daily lists of every session in [start, end] not yet complete; return all rows."""
     mkt = _market(market)
     if not mkt.is_us:
@@ -79,12 +83,16 @@ def backfill_us_watchlists(spark: SparkSession, root: str, market: str, start, e
     pending = sorted(r.as_of for r in sessions.join(_completed(spark, out), "as_of", "left_anti").collect())
     if pending:
         gated = in_range.filter(F.col("liquid"))
-        step = chunk_sessions or len(pending)
+        step = chunk_sessions
         if step < len(pending):
+            shared_dir(spark)
             gated = gated.checkpoint(eager=True)  # shared by every chunk; survives executor loss
         for i in range(0, len(pending), step):
             chunk = pending[i:i + step]
             rows = daily_us_lists(gated.filter(F.col("date1").isin(chunk)), mkt.name)
+            # a row without a list for each date, so that dates without labels are replaced too
+            dates = spark.createDataFrame([(None, None, d) for d in chunk], LIST_SCHEMA)
+            rows = rows.unionByName(dates)
             (
                 rows.hint("rebalance", "as_of")
                 .write.mode("overwrite")
@@ -105,7 +113,7 @@ def read_backfill(spark: SparkSession, out: str, start: dt.date, end: dt.date) -
         rows = spark.read.schema(LIST_SCHEMA).parquet(f"{out}/lists")
     except AnalysisException:
         rows = spark.createDataFrame([], LIST_SCHEMA)
-    return rows.join(done, "as_of", "left_semi").select("as_of", "list", "label")
+    return rows.filter("list is not null").join(done, "as_of", "left_semi").select("as_of", "list", "label")
 
 
 def backfill_daily_watchlists(spark: SparkSession, root: str, market: str = "nyse", start=None, end=None,

@@ -8,16 +8,23 @@ from barscope.markets import as_date, market as _market
 from barscope.operators.breadth import breadth_by_date, breadth_row
 from barscope.plans.bars import market_indicators
 from barscope.plans.screening import liquid_snapshot
-from barscope.plans.sinks import union_all
+from barscope.plans.sinks import union_all, write_report
+from barscope.session import job_output
 
 
-def us_market_breadth(spark: SparkSession, root: str, market: str = "nyse", as_of=None) -> DataFrame:
-    """Counts over a US liquid snapshot: priced over 5, stacked above-average flags, full uptrend."""
+def us_market_breadth(spark: SparkSession, root: str, market: str = "nyse", as_of=None, out: str | None = None) -> DataFrame:
+    """Counts over a US liquid snapshot: priced over 5, stacked above-average flags, full uptrend.
+
+    Written as a one-row CSV report; returns the row as written.
+    """
     mkt = _market(market)
     if not mkt.is_us:
         raise ValueError("us_market_breadth takes nyse or nasdaq")
     day = as_date(as_of, mkt.default_as_of)
-    return breadth_row(liquid_snapshot(spark, root, mkt, day), mkt.name, day, True)
+    row = breadth_row(liquid_snapshot(spark, root, mkt, day), mkt.name, day, True)
+    path = out or job_output(spark, f"breadth_{mkt.name}", root)
+    write_report(row, path)
+    return spark.read.schema(row.schema).option("header", True).csv(path)
 
 
 def india_market_breadth(spark: SparkSession, root: str, market: str = "bse", as_of=None) -> DataFrame:

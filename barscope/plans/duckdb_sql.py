@@ -341,7 +341,8 @@ def _all_markets() -> str:
 
 
 CLEAN_US_BARS_SQL = clean_sql("nyse")
-CLEAN_INDIA_BARS_SQL = clean_sql("bse")
+CLEAN_INDIA_BARS_SQL = f"""SELECT symbol, isin, date1, open, high, low, close, volume, in_lacs, pctchange, loaded_at
+FROM ({clean_sql('bse')}) c"""
 MOVING_AVERAGES_SQL = f"SELECT symbol, date1, ma10, ma20, ma50, ma150 FROM ({indicators_sql('nyse')}) i"
 VOLUME_LIQUIDITY_SQL = (f"SELECT symbol, date1, volume_ma10, volume_sum90, dollar_volume "
                         f"FROM ({indicators_sql('nyse')}) i")
@@ -470,3 +471,91 @@ def _quality(m: str) -> str:
 
 BAR_REJECTS_SQL = " UNION ALL ".join(_rejects(m) for m in TABLE)
 BAR_QUALITY_REPORT_SQL = " UNION ALL ".join(_quality(m) for m in TABLE)
+
+
+def _gaps(m: str) -> str:
+    return f"""SELECT '{m}' AS market, symbol, min(date1) AS gap_start, max(date1) AS gap_end, count(*) AS missing
+FROM (SELECT *, n - row_number() OVER (PARTITION BY symbol ORDER BY date1) AS run
+  FROM (SELECT r.symbol, s.date1, s.n
+    FROM (SELECT symbol, min(date1) AS a, max(date1) AS b FROM ({clean_sql(m)}) c GROUP BY symbol) r
+    JOIN (SELECT date1, row_number() OVER (ORDER BY date1) AS n FROM (SELECT DISTINCT date1 FROM ({clean_sql(m)}) c) d) s
+      ON s.date1 BETWEEN r.a AND r.b
+    ANTI JOIN ({clean_sql(m)}) c ON c.symbol = r.symbol AND c.date1 = s.date1) x) y
+GROUP BY symbol, run"""
+
+
+BAR_GAPS_SQL = " UNION ALL ".join(_gaps(m) for m in TABLE)
+
+INDIA_LISTING_LINKS_SQL = f"""WITH RECURSIVE bars AS MATERIALIZED (
+  SELECT 'bse' AS market, symbol, isin, date1 FROM ({clean_sql('bse')}) b
+  UNION ALL SELECT 'nse', symbol, isin, date1 FROM ({clean_sql('nse')}) n),
+held AS MATERIALIZED (SELECT DISTINCT market, symbol, isin FROM bars WHERE isin <> ''),
+reach AS (
+  SELECT market, symbol, isin FROM held
+  UNION SELECT r.market, r.symbol, far.isin FROM reach r
+  JOIN held near ON near.isin = r.isin JOIN held far ON far.market = near.market AND far.symbol = near.symbol),
+company AS (SELECT market, symbol, min(isin) AS company FROM reach GROUP BY ALL)
+SELECT b.market, b.symbol, company,
+  CASE WHEN company IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY company) END AS listings, first_session, last_session
+FROM (SELECT market, symbol, min(date1) AS first_session, max(date1) AS last_session FROM bars GROUP BY ALL) b
+LEFT JOIN company c ON c.market = b.market AND c.symbol = b.symbol"""
+
+INDIA_HORIZON_LISTS_JOB_SQL = " UNION ALL ".join(
+    f"""SELECT 'india_{m}_ma' || horizon || '_move' AS list, label FROM ({india_long_sql(m)}) h
+UNION ALL SELECT 'india_{m}_combine', label FROM ({india_combined_sql(m)}) c
+UNION ALL SELECT 'india_{m}_narrow_candles', label FROM ({labels_sql(m, NARROW_DAY)}) n
+WHERE label IN (SELECT label FROM ({india_combined_sql(m)}) c)"""
+    for m in ("bse", "nse")
+)
+
+
+def _later(m: str, bars: tuple[int, ...]) -> str:
+    """Liquid bars with the percent gain after so many bars, as ``gain<bars>``."""
+    gains = ", ".join(
+        f"CASE WHEN close > 0 THEN 100 * (lead(close, {h}) OVER (PARTITION BY symbol ORDER BY date1)::DOUBLE "
+        f"/ close::DOUBLE - 1) END AS gain{h}" for h in bars
+    )
+    return f"SELECT * FROM (SELECT *, {gains} FROM ({indicators_sql(m)}) i) l WHERE liquid"
+
+
+def _backtest(m: str) -> str:
+    us = {
+        "us_mover_15": US_MOVER_15,
+        "us_combined_universe": f"({US_MOVER_30}) OR ({US_MOVER_90}) OR ({US_MOVER_180})",
+        "low_priced_runner": LOW_PRICED_RUNNER,
+        "best_stocks": BEST_STOCKS,
+    }
+    india = {
+        "india_mover_15": INDIA_MOVER_15,
+        "india_combined_universe": f"({' OR '.join(INDIA_LONG.values())}) AND {INDIA_LONG_COMMON}",
+    }
+    holds = (10, 20, 50)
+    parts = [
+        f"""SELECT '{m}' AS market, '{name}' AS screen, {h} AS h, count(*) FILTER (picked) AS picks,
+  count(gain) FILTER (picked) AS measured, count(*) FILTER (picked AND gain > 0) AS wins,
+  avg(gain) FILTER (picked) AS mean_return, avg(gain - usual) FILTER (picked) AS mean_excess
+FROM (SELECT coalesce({cond}, false) AS picked, gain{h} AS gain, avg(gain{h}) OVER (PARTITION BY date1) AS usual FROM later_{m}) g"""
+        for name, cond in (us if _is_us(m) else india).items() for h in holds
+    ]
+    return " UNION ALL ".join(parts)
+
+
+SCREEN_BACKTEST_SQL = "WITH " + ", ".join(f"later_{m} AS MATERIALIZED ({_later(m, (10, 20, 50))})" for m in TABLE) + (
+    " " + " UNION ALL ".join(_backtest(m) for m in TABLE)
+)
+
+
+def _sweep(m: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{m}' AS market, {n} AS frame, rise, spread, count(symbol) AS picks, count(DISTINCT symbol) AS symbols,
+  avg(gain20) AS mean_return
+FROM (SELECT unnest([10, 30, 40, 50]) AS rise) r CROSS JOIN (SELECT unnest([20, 30, 70, 90]) AS spread) s
+LEFT JOIN later_{m} ON close * 100 > (100 + rise) * min{n} AND pct{n}d > spread AND close >= {20 if _is_us(m) else 9}
+GROUP BY rise, spread"""
+        for n in (10, 15, 30, 90, 180)
+    )
+
+
+MOVER_THRESHOLD_SWEEP_SQL = "WITH " + ", ".join(f"later_{m} AS MATERIALIZED ({_later(m, (20,))})" for m in TABLE) + (
+    " " + " UNION ALL ".join(_sweep(m) for m in TABLE)
+)

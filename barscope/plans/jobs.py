@@ -19,7 +19,7 @@ from barscope.markets import INDIA_AS_OF, INDIA_PREV, US_AS_OF, as_date, market
 from barscope.operators import screens as S
 from barscope.operators.breadth import breadth_row
 from barscope.plans.bars import market_indicators
-from barscope.plans.screening import labels, only_in, pattern_pairs, snapshot_of, snapshot_report
+from barscope.plans.screening import labels, narrow_movers, only_in, pattern_pairs, snapshot_of, snapshot_report
 from barscope.plans.sinks import (
     read_list, read_pairs_csv, union_all, write_list, write_pairs_csv, write_report,
 )
@@ -145,6 +145,28 @@ def india_screen_job(spark: SparkSession, root: str, as_of=None, prev=None, out:
     return run_india_job(spark, root, as_of, prev, out or job_output(spark, "india_screen_job", root))
 
 
+def india_horizon_lists_job(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Indian 30-, 90- and 180-session movers, their union and its narrow days, for both exchanges.
+
+    Returns the written ``list, label`` rows.
+    """
+    path = out or job_output(spark, "india_horizon_lists_job", root)
+    day = as_date(as_of, INDIA_AS_OF)
+    written = []
+    for m in ("bse", "nse"):
+        snap = _persisted(snapshot_of(market_indicators(spark, root, m, day), day))
+        try:
+            lists = {f"india_{m}_ma{h}_move": labels(snap, S.india_mover(h)) for h in S.INDIA_MOVERS}
+            lists[f"india_{m}_combine"] = labels(snap, S.india_combined())
+            lists[f"india_{m}_narrow_candles"] = narrow_movers(snap, is_us=False)
+            for name, df in lists.items():
+                write_list(df, f"{path}/{name}")
+                written.append(read_list(spark, f"{path}/{name}", name))
+        finally:
+            snap.unpersist()
+    return union_all(written)
+
+
 # --- all markets -----------------------------------------------------------------
 
 US_SCREENS = {

@@ -179,17 +179,21 @@ def mover_10(spark, root, market="nse", as_of=None) -> DataFrame:
     return labels(liquid_snapshot(spark, root, market, as_of), S.mover_10())
 
 
-def narrow_days_in_universe(spark, root, market="nyse", as_of=None) -> DataFrame:
-    """Narrow-day labels that are also in the market's combined mover universe."""
-    mkt = _market(market)
-    snap = liquid_snapshot(spark, root, mkt, as_of)
+def narrow_movers(snap: DataFrame, is_us: bool) -> DataFrame:
+    """Labels of a snapshot that had a narrow day and are in the combined mover universe."""
     # several symbols may share a label: each test may hold on any of them
     by_label = snap.filter(F.col("label").isNotNull()).groupBy("label").agg(
-        F.max(S.narrow_day()).alias("narrow"), F.max(S.combined_universe(mkt.is_us)).alias("moved")
+        F.max(S.narrow_day()).alias("narrow"), F.max(S.combined_universe(is_us)).alias("moved")
     )
     return by_label.filter(F.col("narrow") & F.col("moved")).select("label")
 
 
+def narrow_days_in_universe(spark, root, market="nyse", as_of=None) -> DataFrame:
+    """Narrow-day labels that are also in the market's combined mover universe."""
+    mkt = _market(market)
+    return narrow_movers(liquid_snapshot(spark, root, mkt, as_of), mkt.is_us)
+
+
 def new_mover_entries(spark, root, market="nyse", as_of=None) -> DataFrame:
     """Labels on the 15-session mover list at ``as_of`` but not on the previous session.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barscope.markets import market as _market
-from barscope.operators.audit import classify_loads, rejected_rows
+from barscope.operators.audit import rejected_rows
+from barscope.operators.cleaning import clean_bars
 from barscope.session import job_output
 from barscope.sources.bars import load_bars
 from barscope.sources.schemas import PRICE, value_columns
@@ -40,38 +40,32 @@ def clean_schema(is_us: bool) -> T.StructType:
     return T.StructType(fields)
 
 
+def write_rejects(rows: DataFrame, path: str) -> None:
+    """Store refused rows as a quarantine table, replacing the last run's."""
+    rows.hint("rebalance").write.mode("overwrite").parquet(path)
+
+
 def store_clean_bars(spark: SparkSession, root: str, market: str, out: str) -> tuple[str, str]:
     """Write ``<out>/clean`` (partitioned by session month) and ``<out>/quarantine``.
 
-    One classification of the loads feeds both writes; it is persisted for
-    the two actions (lost blocks are recomputed from the scan).
+    Each write reduces the loads map-side on its own, so raw rows are neither
+    persisted nor shuffled at full width.
     """
     mkt = _market(market)
     values = value_columns(mkt.is_us)
     loads = load_bars(spark, root, mkt)
-    classified = classify_loads(loads, values).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = classified.filter(F.col("status") == "kept").select(
-            "symbol", "date1", *values, "loaded_at", session_month()
-        )
-        clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
-        (
-            clean.hint("rebalance", "month")
-            .write.mode("overwrite")
-            .partitionBy("month")
-            .parquet(clean_path)
-        )
-        rejects = rejected_rows(loads, classified).select(F.lit(mkt.name).alias("market"), "*")
-        rejects.hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
+    clean = clean_bars(loads, values).select("*", session_month())
+    clean.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(clean_path)
+    write_rejects(rejected_rows(loads, values).select(F.lit(mkt.name).alias("market"), "*"), quarantine_path)
     return clean_path, quarantine_path
 
 
 def read_clean_bars(spark: SparkSession, path: str, market: str) -> DataFrame:
     mkt = _market(market)
     df = spark.read.schema(clean_schema(mkt.is_us)).parquet(path)
-    return df.select("symbol", "date1", *value_columns(mkt.is_us), "loaded_at")
+    key = ["symbol", "date1"] if mkt.is_us else ["symbol", "isin", "date1"]
+    return df.select(*key, *[c for c in value_columns(mkt.is_us) if c != "isin"], "loaded_at")
 
 
 def stored_clean_bars(spark: SparkSession, root: str, market: str, out: str | None = None) -> DataFrame:

@@ -105,4 +105,4 @@ def test_classification_agrees_with_cleaning(spark):
     q = quality_counts(classified).first()
     assert q.raw_rows == len(rows)
     assert q.raw_rows == q.bad_dates + q.conflicts + q.exact_repeats + q.superseded + q.clean_rows
-    assert rejected_rows(loads, classified).count() == q.bad_dates + q.conflicts
+    assert rejected_rows(loads, US_VALUES).count() == q.bad_dates + q.conflicts

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barscope.plans import audit, bars, breadth, history, jobs, screening, store
+from barscope.plans import audit, bars, breadth, history, jobs, listings, outcomes, screening, store
 from barscope.plans import duckdb_sql as sql
 from barscope.sources import shares
 from tests.compare import duckdb_rows, mismatches
@@ -61,6 +61,11 @@ CASES = {
     "nyse_screen_job": (jobs.nyse_screen_job, sql.NYSE_SCREEN_JOB_SQL),
     "nasdaq_screen_job": (jobs.nasdaq_screen_job, sql.NASDAQ_SCREEN_JOB_SQL),
     "india_screen_job": (jobs.india_screen_job, sql.INDIA_SCREEN_JOB_SQL),
+    "india_horizon_lists_job": (jobs.india_horizon_lists_job, sql.INDIA_HORIZON_LISTS_JOB_SQL),
+    "bar_gaps": (listings.bar_gaps, sql.BAR_GAPS_SQL),
+    "india_listing_links": (listings.india_listing_links, sql.INDIA_LISTING_LINKS_SQL),
+    "screen_backtest": (outcomes.screen_backtest, sql.SCREEN_BACKTEST_SQL),
+    "mover_threshold_sweep": (outcomes.mover_threshold_sweep, sql.MOVER_THRESHOLD_SWEEP_SQL),
     "all_markets_watchlists": (jobs.all_markets_watchlists, sql.ALL_MARKETS_WATCHLISTS_SQL),
 }
 
