@@ -106,32 +106,38 @@ def india_days(spark: SparkSession, root: str, market: str, as_of: dt.date, prev
     return ind.filter(F.col("date1").isin(as_of, prev) & F.col("liquid"))
 
 
+def india_lists(days: dict[str, DataFrame], day: dt.date, before: dt.date) -> dict[str, DataFrame]:
+    """The lists of the daily Indian job, by folder name, from the two sessions' gated rows of each exchange.
+
+    ``india_union_15`` has pairs (symbol, label), the others labels.
+    """
+    movers = {
+        m: rows.filter((F.col("date1") == F.lit(day)) & S.india_mover_15() & F.col("label").isNotNull())
+        .select("symbol", "isin", "label")
+        for m, rows in days.items()
+    }
+    pairs = [movers[m].select("symbol", "label") for m in ("bse", "nse")]
+    return {
+        "india_bse_ma10_move": movers["bse"].select("label").distinct(),
+        "india_bse_pattern_screener": pattern_pairs(days["bse"], day, before),
+        "india_bse_ma10_move_filtered": only_in(movers["bse"], movers["nse"]),
+        "india_nse_ma10_move": movers["nse"].select("label").distinct(),
+        "india_nse_pattern_screener": pattern_pairs(days["nse"], day, before),
+        "india_union_15": union_all(pairs).distinct(),
+    }
+
+
 def run_india_job(spark: SparkSession, root: str, as_of, prev, out: str) -> DataFrame:
     """Daily India screen: BSE part, then NSE part using the BSE movers of the same run."""
     day, before = as_date(as_of, INDIA_AS_OF), as_date(prev, INDIA_PREV)
     written: list[DataFrame] = []
     days = {m: _persisted(india_days(spark, root, m, day, before)) for m in ("bse", "nse")}
     try:
-        movers = {}
-        for m in ("bse", "nse"):
-            snap = days[m].filter(F.col("date1") == F.lit(day))
-            movers[m] = snap.filter(S.india_mover_15() & F.col("label").isNotNull()).select(
-                "symbol", "isin", "label"
-            )
-        lists = {
-            "india_bse_ma10_move": movers["bse"].select("label").distinct(),
-            "india_bse_pattern_screener": pattern_pairs(days["bse"], day, before),
-            "india_bse_ma10_move_filtered": only_in(movers["bse"], movers["nse"]),
-            "india_nse_ma10_move": movers["nse"].select("label").distinct(),
-            "india_nse_pattern_screener": pattern_pairs(days["nse"], day, before),
-        }
+        lists = india_lists(days, day, before)
+        write_pairs_csv(lists.pop("india_union_15"), f"{out}/india_union_15")
         for name, df in lists.items():
             write_list(df, f"{out}/{name}")
             written.append(read_list(spark, f"{out}/{name}", name))
-        union15 = movers["bse"].select("symbol", "label").unionByName(
-            movers["nse"].select("symbol", "label")
-        ).distinct()
-        write_pairs_csv(union15, f"{out}/india_union_15")
     finally:
         for df in days.values():
             df.unpersist()

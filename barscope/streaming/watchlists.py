@@ -1,78 +1,110 @@
-"""The as-of day's US watch-lists kept current while that day's loads and polls stream in.
+"""The as-of day's watch-lists kept current while that day's loads and polls stream in.
 
-Per micro-batch: merge the loads into the bar state table; if the batch
-touched a session on or before the as-of date, recompute the snapshot of the
-as-of date from the clean state and rewrite each list whose content changed.
-Intraday polls of a session are replaced by its later loads in the state
-table, so after the last load the lists equal those of the daily job.
+Each exchange has a stream and a bar state table of its own. Per micro-batch: merge the
+loads into the state table; if the batch touched a session on or before the as-of date,
+recompute the day's rows from the clean state and rewrite each list whose content changed.
+Intraday polls of a session are replaced by its later loads in the state table, so after
+the last load the lists equal those of the daily job, in whatever order the exchanges came.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from barscope.markets import US_AS_OF, as_date, market as _market
+from barscope.markets import INDIA_AS_OF, INDIA_PREV, US_AS_OF, as_date
 from barscope.operators.indicators import indicators
-from barscope.plans.jobs import us_lists
+from barscope.plans.jobs import india_lists, us_lists
 from barscope.plans.merge import clean_table
-from barscope.plans.screening import snapshot_of
-from barscope.plans.sinks import read_list, union_all, write_list
+from barscope.plans.sinks import union_all, write_list
 from barscope.streaming.ingest import start_ingest
 
-LIST_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+#: Exchanges whose lists are made together.
+REGIONS = {"nyse": ("nyse",), "nasdaq": ("nasdaq",), "india": ("bse", "nse")}
 
-
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LIST_SCHEMA).text(path).select(F.col("value").alias("label"))
-    except AnalysisException:
-        return spark.createDataFrame([], "label string")
+US_LISTS = ("{}_million", "{}_ma15_move", "{}_combine", "{}_best_stocks")
+INDIA_LISTS = (
+    "india_bse_ma10_move", "india_bse_pattern_screener", "india_bse_ma10_move_filtered", "india_nse_ma10_move",
+    "india_nse_pattern_screener", "india_union_15",
+)
 
 
-def rewrite_changed_lists(spark: SparkSession, state_path: str, market: str, as_of: dt.date, out: str) -> None:
-    mkt = _market(market)
-    clean = clean_table(spark, state_path, mkt).filter(F.col("date1") <= F.lit(as_of))
-    snap = snapshot_of(indicators(clean, mkt), as_of).persist()
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Labels of a written list, or None if it was never written."""
     try:
-        for name, fresh in us_lists(snap, mkt.name).items():
-            path = f"{out}/{name}"
-            old = _stored(spark, path)
-            changed = fresh.exceptAll(old).limit(1).count() + old.exceptAll(fresh).limit(1).count()
-            if changed or not _exists(spark, path):
-                write_list(fresh, path)
-    finally:
-        snap.unpersist()
+        return spark.read.text(path).select(F.col("value").alias("label"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(LIST_SCHEMA).text(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def _lists(region: str, rows: dict[str, DataFrame], days: list[dt.date]) -> dict[str, DataFrame]:
+    """The daily job's lists from the gated rows of ``days`` (the as-of date first)."""
+    return india_lists(rows, *days) if region == "india" else us_lists(rows[region], region)
 
 
-def start_watchlist_stream(spark: SparkSession, source: str, market: str, root: str, as_of=None,
-                           files_per_batch: int = 1, available_now: bool = True):
-    """Stream loads into ``root/state`` and keep ``root/lists/<list>`` current for ``as_of``."""
-    mkt = _market(market)
-    if not mkt.is_us:
-        raise ValueError("the watch-list stream takes nyse or nasdaq")
-    day = as_date(as_of, US_AS_OF)
+def rewrite_changed_lists(spark: SparkSession, root: str, region: str, days: list[dt.date]) -> None:
+    """Bring the lists under ``root/lists`` up to date with the state tables ``root/<exchange>/state``."""
+    rows = {}
+    for name in REGIONS[region]:
+        clean = clean_table(spark, f"{root}/{name}/state", name).filter(F.col("date1") <= F.lit(max(days)))
+        rows[name] = indicators(clean, name).filter(F.col("date1").isin(days) & F.col("liquid")).persist()
+    try:
+        lists = {name: df.select("label").distinct() for name, df in _lists(region, rows, days).items()}
+        stored = {name: _stored(spark, f"{root}/lists/{name}") for name in lists}
+        fresh, old = (
+            union_all([spark.createDataFrame([], "list string, label string"), *[
+                df.select(F.lit(name).alias("list"), "label") for name, df in side.items() if df is not None
+            ]])
+            for side in (lists, stored)
+        )
+        differing = fresh.exceptAll(old).union(old.exceptAll(fresh)).select("list").distinct()
+        changed = {r.list for r in differing.collect()}  # a name for each list at most
+        for name, df in lists.items():
+            if name in changed or stored[name] is None:
+                write_list(df, f"{root}/lists/{name}")
+    finally:
+        for df in rows.values():
+            df.unpersist()
 
-    def after(batch_spark: SparkSession, loads: DataFrame, batch_id: int) -> None:
-        if loads.filter(F.col("date1") <= F.lit(day)).limit(1).count():
-            rewrite_changed_lists(batch_spark, f"{root}/state", mkt.name, day, f"{root}/lists")
 
-    return start_ingest(spark, source, mkt.name, f"{root}/state", f"{root}/quarantine", f"{root}/checkpoint",
-                        files_per_batch, available_now, then=after)
+def start_watchlist_streams(spark: SparkSession, sources: dict[str, str], region: str, root: str, as_of=None, prev=None,
+                            files_per_batch: int = 1, available_now: bool = True) -> list[StreamingQuery]:
+    """Keep ``root/lists/<list>`` of ``region`` (nyse, nasdaq or india) current; one stream for each exchange.
 
+    ``sources`` has the landing folder of each of the region's exchanges. ``prev`` is the session
+    before ``as_of``, for the Indian two-session pattern.
+    """
+    if region == "india":
+        days = [as_date(as_of, INDIA_AS_OF), as_date(prev, INDIA_PREV)]
+    else:
+        days = [as_date(as_of, US_AS_OF)]
+    # exchanges merge at the same time, but take turns at the lists; the last turn sees every merge
+    turn = threading.Lock()
 
-def read_watchlists(spark: SparkSession, root: str, market: str) -> DataFrame:
-    names = [f"{_market(market).name}_{s}" for s in ("million", "ma15_move", "combine", "best_stocks")]
-    return union_all([read_list(spark, f"{root}/lists/{n}", n) for n in names])
+    def after(batch_spark: SparkSession, loads: DataFrame, batch_id: int) -> None:
+        if not loads.filter(F.col("date1") <= F.lit(max(days))).isEmpty():
+            with turn:
+                rewrite_changed_lists(batch_spark, root, region, days)
+
+    return [
+        start_ingest(spark, sources[name], name, f"{root}/{name}/state", f"{root}/{name}/quarantine",
+                     f"{root}/{name}/checkpoint", files_per_batch, available_now, then=after)
+        for name in REGIONS[region]
+    ]
+
+
+def read_watchlists(spark: SparkSession, root: str, region: str) -> DataFrame:
+    """``list, label`` of the region's lists as last written; none before the first batch."""
+    names = US_LISTS if region != "india" else INDIA_LISTS
+    found = {name: _stored(spark, f"{root}/lists/{name.format(region)}") for name in names}
+    none = spark.createDataFrame([], "list string, label string")
+    return union_all([none, *[
+        df.select(F.lit(name.format(region)).alias("list"), "label") for name, df in found.items() if df is not None
+    ]])
