@@ -9,10 +9,14 @@ mixed with the weights that context-tree weighting gives them on the training te
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+import operator
+from functools import reduce
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barscope.llm.tables import stored
 
 DEPTH = 5
 
@@ -22,13 +26,6 @@ END = 10
 _BYTE = np.uint64(8)
 
 
-class Nodes(NamedTuple):
-    """Binary decisions after contexts of one length: sorted keys, and the chance of a 1."""
-
-    keys: np.ndarray
-    ones: np.ndarray
-
-
 def coded(words: list[bytes], depth: int) -> bytes:
     """A text as it is coded: words with one blank between them and an end, after an empty context."""
     return bytes([END]) * depth + b" ".join(words) + bytes([END])
@@ -49,107 +46,68 @@ def grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], owner[inside]
 
 
-def _decisions(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The eight decisions of each code's last byte: context with the bits so far, and the bit."""
-    context, byte = codes & ~np.uint64(255), codes & np.uint64(255)
-    for bit in range(8):
-        so_far = (byte | np.uint64(256)) >> np.uint64(8 - bit)
-        yield context | so_far, (byte >> np.uint64(7 - bit)) & np.uint64(1)
-
+def _log_gamma(x: Column) -> Column:
+    """Log gamma of positive numbers: Stirling's series, eight steps up."""
+    y = x + 8
+    steps = F.log(reduce(operator.mul, [x + k for k in range(8)]))
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - steps
 
-def _counted(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted decisions of one context length, with how often each was 0 and 1; ``codes`` are sorted."""
-    keys, zeros, ones = [], [], []
-    for key, bit in _decisions(codes) if len(codes) else ():
-        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        keys.append(key[first])
-        ones.append(np.add.reduceat(counts * bit, first))
-        zeros.append(np.add.reduceat(counts * (1 - bit.astype(float)), first))
-    if not keys:
-        return np.empty(0, np.uint64), np.empty(0), np.empty(0)
-    nodes = np.concatenate(keys)
-    order = np.argsort(nodes)
-    del keys
-    return nodes[order], np.concatenate(zeros)[order], np.concatenate(ones)[order]
 
+def _own(zeros: Column, ones: Column) -> Column:
+    """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    log = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    return F.when(zeros + ones > 0, log).otherwise(0.0)
 
-def _lgamma(x: np.ndarray) -> np.ndarray:
-    """Log gamma of positive numbers: Stirling's series, eight steps up."""
-    shift = np.zeros_like(x)
-    y = x.copy()
-    for _ in range(8):
-        shift += np.log(y)
-        y += 1
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
+def _ending(length: int) -> Column:
+    """The decision ``node`` after only the last ``length`` bytes of its context."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
 
-def _kt(zeros: np.ndarray, ones: np.ndarray, rows: int = 1 << 17) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of so many zeros and ones, ``rows`` at a time."""
-    out = np.empty(len(zeros))
-    for i in range(0, len(out), rows):
-        a, b = zeros[i : i + rows], ones[i : i + rows]
-        out[i : i + rows] = _lgamma(a + 0.5) + _lgamma(b + 0.5) - _lgamma(a + b + 1.0) - math.log(math.pi)
-    return out
 
+def byte_code_lengths(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(key, n, bits): the code length of each byte after its context, under the weighted tree of all contexts.
 
-def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[Nodes]:
-    """The weighted tree of ``levels``: for each context length from 0, (sorted codes, counts).
+    ``counts`` has a row (key, n, learned) for each byte with its context: how often it occurs, and how
+    often in the training texts. Where these lack a context, the mixture ends at the longest they have.
 
-    A code is a byte with its context. Contexts of a longer level must also be in the shorter ones.
+    Every length of context is a table of its own, made from the next longer one by an aggregation
+    and completed from the next shorter one by a join, so the tree may be larger than any memory.
+    A node has 256 longer contexts at most, so no key is hot.
     """
-    counted = [_counted(codes, counts.astype(float)) for codes, counts in levels]
+    decisions = counts.select("key", "n", "learned", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
+        "key", "n", "learned",
+        F.expr("(key & ~255L) | shiftright((key & 255L) | 256L, 8 - i)").alias("node"),
+        F.expr("shiftright(key, 7 - i) & 1L").alias("bit"),
+    )
 
     # upwards: how much better a node's own estimate did than its longer contexts
-    gains, below = [], None
-    for length in range(len(levels) - 1, -1, -1):
-        nodes, zero, one = counted[length]
-        own = _kt(zero, one)
-        if below is None:
-            gains.append(np.full(len(nodes), np.inf))
-            weighted = own
-        else:
-            longer, coded_below = below
-            parent = np.searchsorted(nodes, longer & np.uint64((1 << 8 * (length + 1)) - 1))
-            children = np.bincount(parent, coded_below, len(nodes)).astype(float)
-            children[np.bincount(parent, minlength=len(nodes)) == 0] = -np.inf
-            gains.append(own - children)
-            weighted = np.logaddexp(own, children) - math.log(2)
-        below = nodes, weighted
-    gains.reverse()
+    zeros, ones = F.col("zeros"), F.col("ones")
+    level = decisions.groupBy("node").agg(
+        F.sum(F.col("learned") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("learned") * F.col("bit")).alias("ones")
+    )
+    level = level.select("*", F.lit(math.inf).alias("gain"), _own(zeros, ones).alias("weighted"))
+    levels = [stored(level, "contexts")]
+    for length in range(depth - 1, -1, -1):
+        level = levels[-1].groupBy(_ending(length).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer")
+        )
+        gain = F.col("own") - F.col("longer")
+        both = F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(gain))) - math.log(2)
+        level = level.withColumn("own", _own(zeros, ones)).select("node", "zeros", "ones", gain.alias("gain"), both.alias("weighted"))
+        levels.append(stored(level, "contexts"))
 
     # downwards: the mixture as it stands if a context ends at the node
-    tree: list[Nodes] = []
-    known = left = None
-    for length, (nodes, zero, one) in enumerate(counted):
-        estimate = (one + 0.5) / (zero + one + 1)
-        if length:
-            parent = np.searchsorted(tree[-1].keys, nodes & np.uint64((1 << 8 * length) - 1))
-            before, rest = known[parent], left[parent]
+    estimate, share = (ones + 0.5) / (zeros + ones + 1), 1 / (1 + F.exp(-F.col("gain")))
+    known, left = F.col("known"), F.col("left")
+    above = None
+    for length, level in enumerate(reversed(levels)):
+        if above is None:
+            level = level.select("*", F.lit(0.0).alias("known"), F.lit(1.0).alias("left"), F.lit(0.5).alias("chance"))
         else:
-            before, rest = np.zeros(len(nodes)), np.ones(len(nodes))
-        tree.append(Nodes(nodes, (before + rest * estimate).astype(np.float32)))
-        share = 1 / (1 + np.exp(-np.clip(gains[length], -700, 700)))
-        known, left = before + rest * share * estimate, rest * (1 - share)
-    return tree
-
-
-def log10_probabilities(codes: np.ndarray, tree: list[Nodes]) -> np.ndarray:
-    """Log10 probability of each code's last byte after its context.
-
-    The mixture ends at the longest context that the training texts have.
-    """
-    total = np.zeros(len(codes))
-    for key, bit in _decisions(codes):
-        ones = np.full(len(codes), 0.5)
-        open_ = np.arange(len(codes))
-        for length in range(len(tree) - 1, -1, -1):
-            nodes = tree[length]
-            if not len(nodes.keys) or not len(open_):
-                continue
-            wanted = key[open_] & np.uint64((1 << 8 * (length + 1)) - 1)
-            at = np.minimum(np.searchsorted(nodes.keys, wanted), len(nodes.keys) - 1)
-            found = nodes.keys[at] == wanted
-            ones[open_[found]] = nodes.ones[at[found]]
-            open_ = open_[~found]
-        total += np.log10(np.where(bit == 1, ones, 1 - ones))
-    return total
+            level = level.withColumn("shorter", _ending(length - 1)).join(above.withColumnRenamed("node", "shorter"), "shorter")
+        above = level.select(
+            "node", (known + left * share * estimate).alias("known"), (left * (1 - share)).alias("left"),
+            F.when(zeros + ones > 0, known + left * estimate).otherwise(F.col("chance")).alias("chance"),
+        )
+    bits = -F.log2(F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance")))
+    return decisions.join(above.select("node", "chance"), "node").groupBy("key", "n").agg(F.sum(bits).alias("bits"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,12 +11,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barscope.llm.context_tree import DEPTH, Nodes, coded, fit, grams, log10_probabilities
+from barscope.llm.context_tree import DEPTH, byte_code_lengths, coded, grams
 from barscope.llm.shingles import words_of
 from barscope.llm.tables import slices, stored
 
-#: Contexts of the tree at most. The least frequent ones beyond are left to the shorter contexts they end in.
-TREE_CONTEXTS = 1 << 17
+#: Bytes with their contexts at most whose code lengths are sent to every task; those of the others are joined.
+COMMON_CODES = 1 << 19
 
 #: Words at most whose counts are sent to every task; counts of the others are joined.
 COMMON_WORDS = 1 << 19
@@ -33,22 +34,28 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def corpus_counts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(kind, key, n): how often each token (kind 0) and each byte with its context (kind 1) occurs in ``docs``."""
+    """(kind, key, n, learned): how often each token (kind 0) and each byte with its context (kind 1) occurs.
+
+    ``docs`` has text and held_out. ``learned`` counts only texts that are not held out; tokens are counted in no others.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = [words_of(t.as_py()) for t in batch.column(0)]
-            found = {
-                _WORD: np.concatenate([word_hashes(t) for t in texts]),
-                _GRAM: grams([coded(t, depth) for t in texts], depth)[0].view(np.int64),
-            }
-            for kind, keys in found.items():
-                keys, n = np.unique(keys, return_counts=True)
-                kinds = np.full(len(keys), kind, np.int8)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(n, pa.int64())], ["kind", "key", "n"])
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "kind byte, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+            held = batch.column(1).to_pylist()
+            for learned in (True, False):
+                texts = [words_of(t.as_py()) for t, h in zip(batch.column(0), held, strict=True) if h != learned]
+                if not texts:
+                    continue
+                found = {_GRAM: grams([coded(t, depth) for t in texts], depth)[0].view(np.int64)}
+                if learned:
+                    found[_WORD] = np.concatenate([word_hashes(t) for t in texts])
+                for kind, keys in found.items():
+                    keys, n = np.unique(keys, return_counts=True)
+                    columns = [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(n, pa.int64()), pa.array(n * learned, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["kind", "key", "n", "learned"])
+
+    counted = docs.select(F.col("text").cast("string"), "held_out").mapInArrow(count, "kind byte, key long, n long, learned long")
+    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
 def frequent(table: DataFrame, most: int) -> DataFrame:
@@ -64,27 +71,27 @@ def frequent(table: DataFrame, most: int) -> DataFrame:
     return table.where(size >= least if least is not None else F.lit(False))
 
 
-def trained_tree(counts: DataFrame, depth: int = DEPTH, contexts: int = TREE_CONTEXTS) -> list[Nodes]:
-    """The context tree of the whole corpus, from its ``corpus_counts``."""
-    length = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("length")
-    code = F.expr("key & (shiftleft(1L, 8 * (length + 1)) - 1)")
-    levels = counts.where(F.col("kind") == _GRAM).select("key", "n", length)
-    levels = levels.groupBy("length", code.alias("code")).agg(F.sum("n").alias("n"))
-    levels = stored(levels.withColumn("context", F.shiftright("code", 8)), "context-counts")
-    kept = frequent(levels.groupBy("length", "context").agg(F.sum("n").alias("n")), contexts)
-    table = levels.join(kept.select("length", "context"), ["length", "context"], "left_semi").select("length", "code", "n").toArrow()
-    lengths, codes, n = (table.column(c).to_numpy() for c in ("length", "code", "n"))
-    order = np.lexsort((codes, lengths))
-    lengths, codes, n = lengths[order], codes[order].astype(np.uint64), n[order]
-    bounds = np.searchsorted(lengths, np.arange(depth + 2))
-    return fit([(codes[a:b], n[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
+def _by_key(table: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of ``table`` in order, and their values in ``column``."""
+    rows = table.select("key", column).toArrow()
+    keys, values = (rows.column(c).to_numpy() for c in ("key", column))
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def language_model_scores(
     docs: DataFrame,
     held_out: Column,
     depth: int = DEPTH,
-    contexts: int = TREE_CONTEXTS,
+    common_codes: int = COMMON_CODES,
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """How probable each text of ``docs`` (doc_id, text) is under a model of the others.
@@ -97,33 +104,34 @@ def language_model_scores(
     and for the word-frequency baseline n_known (tokens that the training texts have), train_tokens
     and base_score. Without training texts every bit has probability one half, and base_score is null.
 
-    The tree has a bounded number of contexts, so it can be sent to every task. So can the
-    counts of the most common words; the others are joined by their hash.
+    The tree has every context of the training texts. The code lengths of the most common bytes with
+    their contexts are sent to every task, and so are the counts of the most common words; the
+    others are joined.
     """
     spark = docs.sparkSession
     held = F.coalesce(held_out, F.lit(False))
-    counts = stored(corpus_counts(docs.where(~held), depth), "corpus-counts")
-    tree = spark.sparkContext.broadcast(trained_tree(counts, depth, contexts))
+    counts = stored(corpus_counts(docs.select("text", held.alias("held_out")), depth), "corpus-counts")
+    codes = stored(byte_code_lengths(counts.where(F.col("kind") == _GRAM), depth), "code-lengths")
+    common_bits = spark.sparkContext.broadcast(_by_key(frequent(codes, common_codes), "bits"))
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
-    table = frequent(words, common_words).toArrow()
-    order = np.argsort(table.column("key").to_numpy())
-    common = spark.sparkContext.broadcast(
-        (table.column("key").to_numpy()[order], np.log10(table.column("n").to_numpy()[order] + SMOOTHING))
-    )
+    known, n = _by_key(frequent(words, common_words), "n")
+    common = spark.sparkContext.broadcast((known, np.log10(n + SMOOTHING)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = common.value
         for batch in slices(batches, column=2):
             texts = [words_of(t.as_py()) for t in batch.column(2)]
             data = [coded(t, depth) for t in texts]
-            codes, owner = grams(data, depth)
-            codes, at = np.unique(codes, return_inverse=True)
-            scores = np.bincount(owner, log10_probabilities(codes, tree.value)[at], len(texts))
+            keys, owner = grams(data, depth)
+            keys = keys.view(np.int64)
+            at, found = _lookup(common_bits.value[0], keys)
+            bits = np.bincount(owner[found], common_bits.value[1][at[found]], len(texts))
+            ends = np.r_[0, np.cumsum(np.bincount(owner[~found], minlength=len(texts)))]
+            rare_codes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[~found]))
             n_known, sums, rare = [], [], []
             for text in texts:
                 hashes = word_hashes(text)
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+                at, found = _lookup(known, hashes)
                 n_known.append(int(found.sum()))
                 sums.append(float(logs[at[found]].sum()))
                 rare.append(hashes[~found])
@@ -131,24 +139,31 @@ def language_model_scores(
                 [
                     batch.column(0), batch.column(1),
                     pa.array([len(t) + 1 for t in texts], pa.int64()), pa.array([len(d) - depth for d in data], pa.int64()),
-                    pa.array(scores), pa.array(n_known, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
+                    pa.array(bits, pa.float64()), rare_codes,
+                    pa.array(n_known, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "held_out", "n_tokens", "n_bytes", "score", "n_common", "common", "rare"],
+                ["doc_id", "held_out", "n_tokens", "n_bytes", "bits", "rare_codes", "n_common", "common", "rare"],
             )
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_bytes long, score double, n_common long, common double, rare array<long>"
+    schema = (
+        "doc_id long, held_out boolean, n_tokens long, n_bytes long, bits double, rare_codes array<long>, "
+        "n_common long, common double, rare array<long>"
+    )
     rows = docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), F.col("text").cast("string")).mapInArrow(score, schema)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
     smoothed = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
     others = rows.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     others = others.groupBy("row").agg(F.count("n").alias("n_other"), F.sum(smoothed).alias("other"))
+    longer = rows.select("row", F.explode("rare_codes").alias("key")).join(codes.select("key", F.col("bits").alias("more")), "key")
+    longer = longer.groupBy("row").agg(F.sum("more").alias("more"))
+    bits = F.col("bits") + F.coalesce("more", F.lit(0.0))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count("*").alias("distinct")).first()
     unit = F.log10(F.lit(total["train_tokens"] + SMOOTHING * (total["distinct"] + 1)))
     base = F.col("common") + F.coalesce("other", F.lit(0.0)) - F.col("n_tokens") * unit
-    return rows.join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", "n_bytes", "score",
-        (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"),
+    return rows.join(others, "row", "left").join(longer, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", "n_bytes", (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
         (F.col("n_common") + F.coalesce("n_other", F.lit(0))).alias("n_known"),
         F.lit(total["train_tokens"]).cast("long").alias("train_tokens"),
         F.when(F.lit(total["train_tokens"] > 0), base).alias("base_score"),
