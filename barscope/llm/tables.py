@@ -33,6 +33,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(table: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of a ``table`` read from Parquet files, with its rows in the order in which they were written.
+
+    A scan reads large files first and may put several in one partition. Here partitions follow the
+    numbers in the files' names, which are longer from the 100,000th on.
+    """
+    name = F.col("_metadata.file_name")
+    rows = table.select(*columns, F.struct(F.length(name), name, F.col("_metadata.row_index")).alias("_written"))
+    return rows.repartitionByRange("_written").sortWithinPartitions("_written").drop("_written")
+
+
 def possible_matches(df: DataFrame, key: Column, keys: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in the one column of ``keys``; none that is in it is lost.
 

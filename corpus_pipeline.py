@@ -16,7 +16,7 @@ from barscope.llm.mixing import mixed
 from barscope.llm.near_dedup import near_duplicates
 from barscope.llm.packing import packed
 from barscope.llm.quality import quality_verdicts
-from barscope.llm.tables import documents, stored, without
+from barscope.llm.tables import documents, in_written_order, stored, without
 
 #: Id of <|endoftext|> in the byte-level vocabulary.
 END_OF_TEXT = 50256
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token sequences of 2048 ids, as pieces of documents."""
-    return packed(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_TEXT)
+    """Token sequences of 2048 ids, as pieces of documents. Their numbers follow the order of the written mix."""
+    return packed(in_written_order(docs, "doc_id", "text"), tokenizer_path("byte_bpe_50k.json"), END_OF_TEXT)
 
 
 STAGES = [

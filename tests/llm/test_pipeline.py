@@ -1,9 +1,11 @@
 """The corpus pipeline over small tables, and over rows with nulls, repeats and extra columns."""
 
 import os
+import random
 import re
 
 import corpus_pipeline
+from barscope.llm.mixing import mixed
 from pyspark.sql import functions as F
 
 
@@ -32,3 +34,22 @@ def test_no_documents(spark, data_dir):
     docs = spark.read.parquet(f"{root}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, root).count() == 0
+
+
+def test_sequences_keep_to_the_source_weights(spark, tmp_out):
+    """The small sources run out early, and the files after that are the largest."""
+    rng = random.Random(5)
+    texts = {"a": lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300)), "b": lambda: "ba " * 100, "c": lambda: "ka " * 100}
+    sources = ["a"] * 2400 + ["b"] * 300 + ["c"] * 300
+    docs = spark.createDataFrame([(i, texts[s](), s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed(docs, {"a": 0.5, "b": 0.25, "c": 0.25}, block_chars=1000, period=16).write.parquet(f"{tmp_out}/mix")
+        packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_out}/mix"), "")
+        pieces = packed.where("start = 0").select("doc_id", "sequence_id", "offset").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    order = [sources[r.doc_id] for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset))]
+    assert len(order) == len(sources)
+    for n in range(0, 1000, 50):
+        assert abs(order[:n].count("b") - n / 4) < 40 and abs(order[:n].count("c") - n / 4) < 40
