@@ -12,17 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by license. A license may have several, each a template of its own.
+#: Notices by license. A license may have several, each a template of its own. Words in square
+#: brackets name the license: without them, side by side, a text has no such notice.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the [Apache License, Version 2.0].",
+        "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the [MIT] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -30,12 +31,12 @@ TEMPLATES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under the [GNU General Public License, version 3].",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General "
+        "Public License] as published by the Free Software Foundation, either [version 3] of the License, or (at your option) any later version.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
+    "CC-BY-4.0": ["Licensed under [CC BY 4.0].", "This work is licensed under a [Creative Commons Attribution 4.0] International License."],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
@@ -45,6 +46,7 @@ TEMPLATES = {
 #: Share of a template's words that must align.
 MIN_COVERAGE = 0.8
 
+_NAME = re.compile(r"\[([^\]]*)\]")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -53,6 +55,12 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
+def naming_words(template: str) -> list[tuple[int, int]]:
+    """First and last position of the words in each pair of square brackets."""
+    spans = [(len(words(template[: m.start()])), len(words(m[1]))) for m in _NAME.finditer(template)]
+    return [(first, first + size - 1) for first, size in spans if size]
+
+
 def _increasing(values: list[int]) -> list[int]:
     """Positions of a longest increasing subsequence, by patience sorting."""
     tops: list[int] = []
@@ -106,10 +114,15 @@ class Scanner:
     def __init__(self, templates: Mapping[str, list[str]], min_coverage: float):
         self.min_coverage = min_coverage
         self.templates = [(name, words(t)) for name, texts in templates.items() for t in texts]
+        self.names = [naming_words(t) for texts in templates.values() for t in texts]
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(w for _, t in self.templates for w in t), 1)}
         self.member = np.zeros((len(self.templates), len(self.numbers) + 1), bool)
         for k, (_, template) in enumerate(self.templates):
             self.member[k, [self.numbers[w] for w in template]] = True
+        self.needed = [
+            np.array([self.numbers[w] for first, last in spans for w in template[first : last + 1]], np.int64)
+            for spans, (_, template) in zip(self.names, self.templates, strict=True)
+        ]
 
     def regions(self, known: np.ndarray, k: int) -> Iterator[tuple[int, int]]:
         """Parts (start, end) that hold every stretch with enough words of template ``k``."""
@@ -120,12 +133,23 @@ class Scanner:
         for group in np.split(full, np.flatnonzero(np.diff(full) > width) + 1) if len(full) else ():
             yield int(group[0]), int(group[-1]) + width
 
+    def named(self, pairs: list[tuple[int, int]], k: int) -> bool:
+        """Whether the words that name template ``k`` are aligned and stand side by side."""
+        place = {j: i for i, j in pairs}
+        return all(
+            first in place and all(place.get(j) == place[first] + j - first for j in range(first, last + 1)) for first, last in self.names[k]
+        )
+
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, coverage, first word, words) of each notice in the text."""
         said = words(text)
         known = np.array([self.numbers.get(w, 0) for w in said], np.int64)
+        present = np.zeros(len(self.numbers) + 1, bool)
+        present[known] = True
         found = []
         for k, (name, template) in enumerate(self.templates):
+            if not present[self.needed[k]].all():
+                continue
             for start, end in self.regions(known, k) if len(said) else ():
                 width = len(template) + len(template) // 4 + 1
                 while start < end:  # a part may hold the notice several times
@@ -133,6 +157,9 @@ class Scanner:
                     if len(pairs) >= self.min_coverage * len(template):
                         start += pairs[0][0]  # from its first word on, the whole notice is in reach
                         pairs = patience_alignment(said[start : start + width], template)
+                        if not self.named(pairs, k):
+                            start += 1
+                            continue
                         first, last = start + pairs[0][0], start + pairs[-1][0]
                         found.append((name, len(pairs) / len(template), first, last - first + 1))
                         start = last + 1
@@ -147,7 +174,7 @@ def license_notices(
     """License notices in the texts of ``docs`` (doc_id, text).
 
     A notice is a stretch of text that aligns with at least ``min_coverage`` of a template's
-    words, in their order. Punctuation and case do not count. Where notices of several
+    words, in their order, and has the words that name the license. Punctuation and case do not count. Where notices of several
     templates overlap, the one with the most aligned words is returned, then the first by name.
 
     Returns a row for each notice: doc_id, license, coverage, first_word (from 0) and n_words.

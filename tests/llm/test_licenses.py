@@ -36,3 +36,18 @@ def test_every_template_is_found_in_long_texts_and_clean_texts_have_none(spark):
     assert found[104] == [("MIT", 1.0)] * 2
     assert not {101, 102, 103} & found.keys()
     assert license_notices(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_notice_needs_the_words_that_name_its_license(spark):
+    want = {
+        "Released under the BSD License.": [],
+        "Licensed under CC BY-SA 4.0.": [],
+        "This work is licensed under the GNU General Public License, version 2.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": [],
+        "It was released under the new license.": [],
+        "Released under the old license. Released under the MIT License.": ["MIT"],
+        "Licensed under the MIT License.": ["MIT"],
+    }
+    docs = spark.createDataFrame([(i, text, "", 0) for i, text in enumerate(want)], SCHEMA)
+    found = [(r.doc_id, r.license) for r in license_notices(docs).collect()]
+    assert {text: [name for k, name in found if k == i] for i, text in enumerate(want)} == want
