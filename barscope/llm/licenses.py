@@ -12,11 +12,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BSD_HEAD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    f"{_BSD_HEAD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_GNU_TERMS = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+_GNU_VERSION = "as published by the Free Software Foundation, either [version {}] of the License, or (at your option) any later version."
+
 #: Notices by license. A license may have several, each a template of its own. Words in square
 #: brackets name the license: without them, side by side, a text has no such notice.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the [Apache License, Version 2.0].",
+        "Licensed under the [Apache License 2.0].",
         "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
@@ -30,17 +43,51 @@ TEMPLATES = {
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the [GNU General Public License, version 3].",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General "
-        "Public License] as published by the Free Software Foundation, either [version 3] of the License, or (at your option) any later version.",
+    "ISC": [
+        "Released under the [ISC] License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    **{
+        f"{short}-{version}": [
+            f"This work is licensed under the [{name}, version {version.removesuffix('.0')}].",
+            f"This work is licensed under the [{name} {version}].",
+            f"This work is licensed under the [{name} v{version}].",
+            f"This work is licensed under the [{name} v{version.removesuffix('.0')}].",
+            f"{_GNU_TERMS} [{name}] {_GNU_VERSION.format(version.removesuffix('.0'))}",
+        ]
+        for short, name, versions in (
+            ("GPL", "GNU General Public License", ("2.0", "3.0")),
+            ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+            ("AGPL", "GNU Affero General Public License", ("3.0",)),
+        )
+        for version in versions
+    },
+    "MPL-2.0": [
+        "Licensed under the [Mozilla Public License, version 2.0].",
+        "Licensed under the [Mozilla Public License 2.0].",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
-    "CC-BY-4.0": ["Licensed under [CC BY 4.0].", "This work is licensed under a [Creative Commons Attribution 4.0] International License."],
+    **{
+        f"CC-{short}-4.0": [
+            f"Licensed under [CC {short} 4.0].",
+            f"This work is licensed under a [Creative Commons {name} 4.0] International License.",
+        ]
+        for short, name in (
+            ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+    },
+    "BSD": ["Released under the [BSD License].", _BSD_HEAD],  # without the number of its clauses
+    "BSD-2-Clause": ["Released under the [BSD 2-Clause] License.", _BSD_CONDITIONS],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        "Released under the [BSD 3-Clause] License.",
+        f"{_BSD_CONDITIONS} 3. [Neither the name] of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission.",
     ],
+    "All-Rights-Reserved": ["[All rights reserved]."],
 }
 
 #: Share of a template's words that must align.

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from barscope.llm.licenses import TEMPLATES, license_notices, patience_alignment
 
 SCHEMA = "doc_id long, text string, license string, coverage long"
@@ -40,10 +42,10 @@ def test_every_template_is_found_in_long_texts_and_clean_texts_have_none(spark):
 
 def test_a_notice_needs_the_words_that_name_its_license(spark):
     want = {
-        "Released under the BSD License.": [],
-        "Licensed under CC BY-SA 4.0.": [],
-        "This work is licensed under the GNU General Public License, version 2.": [],
-        "This work is licensed under the GNU Lesser General Public License, version 3.": [],
+        "Released under the BSD License.": ["BSD"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
         "It was released under the new license.": [],
         "Released under the old license. Released under the MIT License.": ["MIT"],
         "Licensed under the MIT License.": ["MIT"],
@@ -51,3 +53,12 @@ def test_a_notice_needs_the_words_that_name_its_license(spark):
     docs = spark.createDataFrame([(i, text, "", 0) for i, text in enumerate(want)], SCHEMA)
     found = [(r.doc_id, r.license) for r in license_notices(docs).collect()]
     assert {text: [name for k, name in found if k == i] for i, text in enumerate(want)} == want
+
+
+def test_every_notice_line_of_the_documents_is_found(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    line = r"(?i)(licensed under|released under|all rights reserved)[^\n]*\s*$"
+    ending = {r.doc_id for r in docs.where(F.col("text").rlike(line)).select("doc_id").collect()}
+    found = {r.doc_id: r.license for r in license_notices(docs).collect()}
+    assert ending and ending <= found.keys()
+    assert "All-Rights-Reserved" in found.values()
