@@ -66,10 +66,12 @@ def formatted_conversations(nodes: DataFrame, branches: int = 1) -> DataFrame:
 
     Returns conv_id, leaf, rank, n_turns, formatted and loss_mask: (start, length) of each
     assistant text in ``formatted``, in characters from 0. Null roles, texts and scores count
-    as empty or 0. Control strings inside texts are escaped and can be restored (``read_turns``).
+    as empty or 0, and nodes without a conv_id form one conversation.
+    Control strings inside texts are escaped and can be restored (``read_turns``).
     Raises ValueError if replies form a circle.
     """
-    nodes = stored(nodes.select("conv_id", "node", "parent", "role", "text", "score"), "reply-nodes")
+    # in a struct, a null conv_id equals another one
+    nodes = stored(nodes.select(F.struct("conv_id").alias("conv_id"), "node", "parent", "role", "text", "score"), "reply-nodes")
     paths = _paths(nodes.select("conv_id", "node", "parent"))
     scores = paths.join(nodes.select("conv_id", "node", "score"), ["conv_id", "node"])
     scores = scores.groupBy("conv_id", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("mean"))
@@ -90,7 +92,7 @@ def formatted_conversations(nodes: DataFrame, branches: int = 1) -> DataFrame:
     )
     whole = turns.select("conv_id", "leaf", "rank", piece.alias("p")).groupBy("conv_id", "leaf", "rank")
     return whole.agg(F.sort_array(F.collect_list("p")).alias("p")).select(
-        "conv_id", "leaf", "rank", F.size("p").cast("long").alias("n_turns"),
+        "conv_id.conv_id", "leaf", "rank", F.size("p").cast("long").alias("n_turns"),
         F.array_join("p.piece", "").alias("formatted"),
         F.filter("p.span", lambda s: s.isNotNull()).alias("loss_mask"),
     )

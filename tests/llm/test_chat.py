@@ -39,3 +39,11 @@ def test_circles_are_refused_and_no_rows_give_none(spark):
     with pytest.raises(ValueError):
         formatted_conversations(spark.createDataFrame([(1, 1, 2, "", "", 0.0), (1, 2, 1, "", "", 0.0)], schema)).collect()
     assert formatted_conversations(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_turns_without_a_conversation_id_form_one(spark):
+    # made-up turns
+    turns = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (7, 1, "user", "bye")]
+    nodes = as_reply_chain(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    got = {r.conv_id: r.n_turns for r in formatted_conversations(nodes).collect()}
+    assert got == {None: 2, 7: 1}
