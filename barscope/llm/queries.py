@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barscope.llm import chat, exact_dedup, language_id, licenses, lm_scoring, mixing, near_dedup, packing, quality, token_counts
+from barscope.llm import (
+    byte_network, chat, exact_dedup, language_id, licenses, lm_scoring, mixing, near_dedup, packing, periodic_runs, quality,
+    token_counts, vector_codes,
+)
 from barscope.llm.encoding import tokenizer_path
 from barscope.llm.tables import documents
 from barscope.session import shared_dir
@@ -77,3 +80,34 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     return language_id.predicted_languages(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code of every vector, its error, and the error of all vectors with its label."""
+    codes = vector_codes.vector_codes(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is to be marked as good; a third of the documents is held out from learning."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = byte_network.quality_scores(docs, spark.read.parquet(f"{root}/labels.parquet"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of documents (doc_id, text): their number, the one that repeats most, and digests.
+
+    Of runs that repeat equally often, the first one counts, then the one with the shorter period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    more = lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    top = F.reduce("runs", F.get("runs", F.lit(0)), more)
+    found = found.select("*", top.alias("top"), F.array_join(F.transform("runs", line), "").alias("lines"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
