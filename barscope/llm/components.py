@@ -9,9 +9,13 @@ from barscope.llm.tables import stored
 
 
 def _pointed_at_least(links: DataFrame) -> DataFrame:
-    """Each link (u, v) with the smallest id among u and its partners, as ``m``."""
+    """Each link (u, v) with the smallest id among u and its partners, as ``m``.
+
+    The minima are stored: the planner then knows whether they are small enough to broadcast, and
+    if not, it can split the links of a hot id. It can't when one side of a join aggregates the other.
+    """
     least = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return links.join(least, "u")
+    return links.join(stored(least, "least-partners"), "u")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     Returns (node, component). Each round points the larger neighbours of every node, then
     the node and its smaller neighbours, at the smallest id seen there; the number of rounds
     grows with the logarithm of the longest path. No component is ever gathered in one task:
-    minima are combined before the shuffle, and the joins can be split at hot ids. Links
+    minima are combined before the shuffle, and the joins with them can be split at hot ids. Links
     with a null end are ignored.
     """
     a, b = links.columns

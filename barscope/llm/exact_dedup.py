@@ -60,11 +60,14 @@ def exact_duplicates(
     group = ["size", "head", "full"]
     best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id")))
     groups = hashed.groupBy(*group).agg(best.alias("best"), F.count("*").alias("group_size"))
-    keep = -F.col("best.id")
-    return hashed.join(groups, group).select(
+    # only groups of several rows are looked up; stored, so that the join can broadcast them or split a large group
+    groups = stored(groups.where("group_size > 1"), "equal-texts")
+    alone = F.col("group_size").isNull()
+    keep = F.when(alone, F.col("doc_id")).otherwise(-F.col("best.id"))
+    return hashed.join(groups, group, "left").select(
         "doc_id",
         keep.alias("keep_id"),
-        "group_size",
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
         F.coalesce(F.col("doc_id") == keep, F.col("doc_id").isNull() & keep.isNull()).alias("kept"),
         *["text_sha256"] * digests,
     )

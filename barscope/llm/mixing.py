@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from barscope.llm.tables import stored
 #: Slots after which the schedule repeats; weights are rounded to multiples of one slot.
 PERIOD = 1024
 
+#: Slots that are planned before they are joined to those before them.
+STRETCH = 256
+
 #: Characters of text in a block of a source.
 BLOCK_CHARS = 65_536
 
@@ -32,27 +35,48 @@ def _deadline(done: Column, share: Column, period: Column) -> Column:
     return F.ceil((done + 1) * period / share)
 
 
-def _earliest_deadline_first(shares: Column, period: Column) -> Column:
-    """For each slot of a period, the index of the source whose block runs in it."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _earliest_deadline_first(shares: Column, members: Column, period: Column) -> Column:
+    """For each slot of a period, the index of the share whose sources have the turn.
+
+    Sources with equal shares have equal deadlines and take turns, so only different shares
+    are compared. There are few: those of n sources in 8 n slots are at most 4 times the root of n.
+    """
 
     def step(state: Column, slot: Column) -> Column:
         waiting = F.transform(
-            F.arrays_zip(state["done"].alias("done"), shares.alias("share")),
-            lambda x, i: F.when(
-                _release(x["done"], x["share"], period) <= slot,
-                F.struct(_deadline(x["done"], x["share"], period).alias("deadline"), i.alias("i")),
+            F.arrays_zip(state["done"].alias("done"), shares.alias("share"), members.alias("members")),
+            lambda x, i: _once(
+                F.floor(x["done"] / x["members"]),
+                lambda block: F.when(
+                    _release(block, x["share"], period) <= slot,
+                    F.struct(_deadline(block, x["share"], period).alias("deadline"), i.alias("i")),
+                ),
             ),
         )
-        chosen = F.array_min(waiting)["i"]
-        return F.struct(
-            F.transform(state["done"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0).cast("long")).alias("done"),
-            F.concat(state["slots"], F.array(chosen)).alias("slots"),
-        )
 
-    start = F.struct(
-        F.transform(shares, lambda _: F.lit(0).cast("long")).alias("done"), F.lit([]).cast("array<int>").alias("slots")
-    )
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, step, lambda state: state["slots"])
+        def taken(chosen: Column) -> Column:
+            return F.struct(
+                F.transform(state["done"], lambda n, i: F.when(i == chosen, n + 1).otherwise(n)).alias("done"),
+                F.concat(state["slots"], F.array(chosen)).alias("slots"),
+            )
+
+        return _once(F.array_min(waiting)["i"], taken)
+
+    def stretch(slots: Column, first: Column) -> Column:
+        """The slots from ``first`` on, added to those before as an array of their own, so that few are copied."""
+        last = F.least(first + STRETCH, period) - 1
+        start = F.struct(slots["done"].alias("done"), F.lit([]).cast("array<int>").alias("slots"))
+        done = F.aggregate(F.sequence(first, last), start, step)
+        return _once(done, lambda d: F.struct(d["done"].alias("done"), F.concat(slots["slots"], F.array(d["slots"])).alias("slots")))
+
+    none = F.struct(F.transform(shares, lambda _: F.lit(0).cast("long")).alias("done"), F.lit([]).cast("array<array<int>>").alias("slots"))
+    firsts = F.sequence(F.lit(0).cast("long"), period - 1, F.lit(STRETCH).cast("long"))
+    return F.aggregate(firsts, none, stretch, lambda state: F.flatten(state["slots"]))
 
 
 def source_slots(sizes: DataFrame, weights: Mapping[str, float] | None = None, period: int = PERIOD) -> DataFrame:
@@ -81,41 +105,51 @@ def source_slots(sizes: DataFrame, weights: Mapping[str, float] | None = None, p
     # what rounding down leaves over goes to the largest remainders; a round gives each source one
     extra = F.floor((F.col("spare") - F.col("rank") + F.col("n")) / F.col("n"))
     shares = rounded.select("source", (F.col("share") + F.greatest(extra, F.lit(0))).alias("share"), "period")
-    table = shares.groupBy("period").agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
-    order = _earliest_deadline_first(F.col("sources.share"), F.col("period"))
-    slots = table.select("period", "sources", order.alias("order")).select(
-        "period", "sources", F.posexplode("order").alias("slot", "i")
+    alike = Window.partitionBy("share")
+    members = stored(
+        shares.select("*", F.count("*").over(alike).alias("members"), (F.row_number().over(alike.orderBy("source")) - 1).alias("member")),
+        "source-shares",
     )
-    return slots.groupBy(F.col("sources")[F.col("i")].alias("s"), "period").agg(
-        F.sort_array(F.collect_list("slot")).alias("slots")
-    ).select("s.source", "s.share", "period", "slots")
+    kinds = members.where("member = 0").groupBy("period").agg(F.sort_array(F.collect_list(F.struct("share", "members"))).alias("kinds"))
+    order = _earliest_deadline_first(F.col("kinds.share"), F.col("kinds.members"), F.col("period"))
+    turns = kinds.select("kinds", order.alias("order")).select("kinds", F.posexplode("order").alias("slot", "i"))
+    turns = turns.select(F.col("kinds")[F.col("i")].alias("kind"), "slot").select("kind.*", "slot")
+    turn = F.row_number().over(Window.partitionBy("share").orderBy("slot")) - 1
+    turns = turns.select("share", "slot", (turn % F.col("members")).alias("member"))
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    return members.join(turns, ["share", "member"]).groupBy("source", "share", "period").agg(slots)
 
 
 def _scheduled(rows: DataFrame, weights: Mapping[str, float] | None, block_chars: int, period: int) -> DataFrame:
-    """``rows`` (doc_id, source, size and others) with start, block, share, period and slot."""
+    """``rows`` (doc_id, source, size, content and others) with start, block, share, period and slot."""
     chunks = 1 + rows.count() // CHUNK_ROWS
-    key = F.xxhash64("doc_id", F.lit("order"))
-    rows = rows.withColumn("chunk", F.pmod(key, F.lit(chunks)))
+    # rows without an id are told apart by their texts
+    key = F.xxhash64("doc_id", F.coalesce(F.col("doc_id"), F.col("content")), F.lit("order"))
+    rows = rows.withColumn("key", key).drop("content").withColumn("chunk", F.pmod("key", F.lit(chunks)))
     loads = stored(rows.groupBy("source", "chunk").agg(F.sum("size").alias("load")), "source-loads")
     before = F.sum("load").over(Window.partitionBy("source").orderBy("chunk")) - F.col("load")
     starts = loads.select(F.col("source").alias("s"), F.col("chunk").alias("c"), before.alias("before"))
     sizes = loads.groupBy("source").agg(F.sum("load").alias("size"))
     slots = stored(source_slots(sizes, weights, period), "source-slots").withColumnRenamed("source", "of")
 
-    within = Window.partitionBy("source", "chunk").orderBy(key, "doc_id", "size")
+    within = Window.partitionBy("source", "chunk").orderBy("key", "doc_id", "size")
     block = F.floor(F.col("start") / block_chars)
     return (
         rows.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("chunk") == F.col("c")))
         .withColumn("start", F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .withColumn("block", block)
-        .join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("of")))
+        .join(slots, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("slot", F.floor(F.col("block") / F.col("share")) * F.col("period") + F.get("slots", (F.col("block") % F.col("share")).cast("int")))
-        .drop("s", "c", "of", "before", "slots", "chunk")
+        .drop("s", "c", "of", "before", "slots", "chunk", "key")
     )
 
 
-def _size() -> Column:
-    return F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).cast("long")
+def _measured(docs: DataFrame, *others: Column) -> DataFrame:
+    """(doc_id, source, size, content) of ``docs``, with ``others``; content is a hash of texts without a doc_id."""
+    text = F.col("text").cast("string")
+    size = F.coalesce(F.length(text), F.lit(0)).cast("long")
+    content = F.when(F.col("doc_id").isNull(), F.xxhash64(text))
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), content.alias("content"), *others)
 
 
 def mixing_schedule(
@@ -134,10 +168,10 @@ def mixing_schedule(
     source before it), block, release, deadline, slot. Null texts have no characters; rows
     without a source form a source of their own. Nothing is dropped or repeated.
 
-    The order of slots repeats after ``period`` slots, so only that much is broadcast. A
-    source's running sum is taken in chunks, so a large source is spread over many tasks.
+    The order of slots repeats after ``period`` slots, and its table has only that much; by its size the planner
+    broadcasts it or not. A source's running sum is taken in chunks, so a large source is spread over many tasks.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), _size().alias("size"))
+    rows = _measured(docs)
     share, length = F.col("share"), F.col("period")
     return _scheduled(rows, weights, block_chars, period).select(
         "doc_id", "source", F.col("size").alias("n_chars"), "start", "block",
@@ -154,9 +188,6 @@ def mixed(
 
     Written out, the files hold the mix from the first to the last.
     """
-    rows = docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), _size().alias("size"), F.struct("*").alias("row")
-    )
-    planned = _scheduled(rows, weights, block_chars, period)
+    planned = _scheduled(_measured(docs, F.struct("*").alias("row")), weights, block_chars, period)
     order = ["slot", "start", "doc_id"]
     return planned.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +38,16 @@ def in_written_order(table: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of a ``table`` read from Parquet files, with its rows in the order in which they were written.
 
     A scan reads large files first and may put several in one partition. Here partitions follow the
-    numbers in the files' names, which are longer from the 100,000th on.
+    numbers in the files' names, which are longer from the 100,000th on. A table that is not read
+    from files keeps the order that it has.
     """
     name = F.col("_metadata.file_name")
-    rows = table.select(*columns, F.struct(F.length(name), name, F.col("_metadata.row_index")).alias("_written"))
+    try:
+        rows = table.select(*columns, F.struct(F.length(name), name, F.col("_metadata.row_index")).alias("_written"))
+    except AnalysisException as e:
+        if not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return table.select(*columns)
     return rows.repartitionByRange("_written").sortWithinPartitions("_written").drop("_written")
 
 
@@ -73,6 +80,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 0, most: int = SLICE
             yield batch.slice(start)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, row) for every row of ``docs``: a number that no other row has, and the row itself.
+
+    The numbers are written down with the rows. Worked out anew after a lost executor, they could differ.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered")
+
+
 def without(docs: DataFrame, dropped: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
     """``docs`` but for the rows whose doc_id is in ``dropped`` (doc_id). Rows without one stay.
 

@@ -4,9 +4,12 @@ import hashlib
 import random
 import re
 
-from barscope.llm.components import components
+import pytest
+
+from barscope.llm.components import _pointed_at_least, components
 from barscope.llm.exact_dedup import exact_duplicates
 from barscope.llm.near_dedup import near_duplicates
+from barscope.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, kept string, component long"
 
@@ -72,6 +75,33 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 100 for i in range(100, 161)} | {7: 7} | {i: 7 for i in range(200, 230)}
 
 
+@pytest.fixture()
+def wary_planner(spark):
+    """Settings under which a few thousand equal keys already count as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_joins_split_a_large_group_of_copies(spark, wary_planner):
+    docs = spark.range(60_000).selectExpr("id doc_id", "if(id % 3 = 0, 'the same', 'text ' || id) text").repartition(8)
+    assert "skew=true" in final_plan(exact_duplicates(docs))
+    links = stored(spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) u", "id * 3 v").repartition(8), "links")
+    assert "skew=true" in final_plan(_pointed_at_least(links))
+
+
 def test_exact_duplicates_equal_brute_force(spark):
     rows = texts(seed=5) + [(-4, "o n e t w o", "x", 0), (1000, "x" * 50_000, "x", 0), (1001, "x " * 50_000, "x", 0)]
     groups = {}

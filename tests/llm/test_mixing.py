@@ -47,3 +47,15 @@ def test_schedule_keeps_all_rows_and_its_deadlines(spark):
 def test_no_rows(spark):
     assert mixing_schedule(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixed(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_thousands_of_sources_keep_to_their_weights(spark):
+    """As many as web domains may be, of very different sizes."""
+    count = 3000
+    sizes = spark.range(count).selectExpr("'s' || id source", "bigint(1e9 / (id + 1)) size")
+    rows = source_slots(sizes).collect()
+    period = rows[0].period
+    assert len(rows) == count and sorted(t for r in rows for t in r.slots) == list(range(period))
+    for r in rows:
+        for k, slot in enumerate(r.slots):  # a source is farthest from its weight just before and after its slots
+            assert slot * r.share / period - k < 1 and k + 1 - (slot + 1) * r.share / period < 1

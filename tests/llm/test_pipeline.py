@@ -32,10 +32,28 @@ def test_stages_drop_copies_and_keep_the_rest(spark, data_dir, tmp_out):
 def test_no_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet").where("false")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, root).count() == 0
 
 
+def test_rows_are_judged_by_themselves(spark, data_dir, tmp_out):
+    """A table loaded twice, rows without an id, and different texts under one id."""
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) + "."
+    one, two, three, four = (text() for _ in range(4))
+    junk = "spam " * 80
+    rows = [(1, one), (1, one), (1, two), (None, one), (None, one), (None, three), (None, junk), (2, junk), (2, four), (3, four + " end"), (2, one)]
+    # ids without a label, so that the fixed rules alone judge the quality
+    docs = spark.createDataFrame([(i and 10**9 + i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    root = os.path.join(data_dir, "sf0.001")
+    for k, (name, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, root).write.parquet(f"{tmp_out}/{k}")
+        docs = spark.read.parquet(f"{tmp_out}/{k}")
+        left = sorted(r.text[:50] for r in docs.collect())
+        wanted = {"quality rules": [t for _, t in rows if t != junk], "exact copies": [one, two, three, four, four]}
+        assert left == sorted(t[:50] for t in wanted.get(name, [one, two, three, four]))
+
+
 def test_sequences_keep_to_the_source_weights(spark, tmp_out):
     """The small sources run out early, and the files after that are the largest."""
     rng = random.Random(5)
