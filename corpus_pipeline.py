@@ -1,8 +1,8 @@
 """A text corpus made ready for training: filtered, deduplicated, mixed and packed.
 
 Each stage takes (spark, docs, root) and returns a DataFrame, which is written and read again
-as the next one's ``docs``. All but the last return rows of ``documents``. Rows without a doc_id
-pass the filters, since no verdict can name them.
+as the next one's ``docs``. All but the last return rows of ``documents``. The filters judge every row by
+itself, under a number of its own: a row may lack a doc_id, or share it with other rows.
 """
 
 from __future__ import annotations
@@ -16,26 +16,40 @@ from barscope.llm.mixing import mixed
 from barscope.llm.near_dedup import near_duplicates
 from barscope.llm.packing import packed
 from barscope.llm.quality import quality_verdicts
-from barscope.llm.tables import documents, in_written_order, stored, without
+from barscope.llm.tables import documents, in_written_order, numbered, stored, without
 
 #: Id of <|endoftext|> in the byte-level vocabulary.
 END_OF_TEXT = 50256
 
 
+def texts_of(rows: DataFrame) -> DataFrame:
+    """(doc_id, text) of numbered rows, where the number takes the place of the doc_id."""
+    return rows.select("doc_id", "row.text")
+
+
+def keep(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` that ``verdicts`` (doc_id, kept) keep."""
+    return without(rows, verdicts.where(~F.col("kept")).select("doc_id")).select("row.*")
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules keep; the labels of the data folder calibrate them."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    return without(docs, quality_verdicts(docs, labels).where(~F.col("kept")).select("doc_id"))
+    rows = numbered(docs)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select(F.col("doc_id").alias("of"), "quality")
+    labels = rows.join(labels, F.col("row.doc_id") == F.col("of")).select("doc_id", "quality")
+    return keep(rows, quality_verdicts(texts_of(rows), labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group whose texts are equal but for white space."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")).select("doc_id"))
+    """One document of each group whose texts are equal but for white space, the longest one."""
+    rows = numbered(docs)
+    return keep(rows, exact_duplicates(texts_of(rows)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    return without(docs, near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
+    """One document of each group of near duplicates, the first in the table."""
+    rows = numbered(docs)
+    return keep(rows, near_duplicates(texts_of(rows)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
