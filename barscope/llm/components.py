@@ -33,8 +33,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("v", "u"))
         large = _pointed_at_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = stored(large.distinct(), "larger-partners")
         ends = F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
-        small = _pointed_at_least(large.distinct()).select(ends.alias("e")).select("e.*").where("u > v").distinct()
+        small = _pointed_at_least(large).select(ends.alias("e")).select("e.*").where("u > v").distinct()
         links = stored(small, "components")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
