@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barscope.session import shared_dir
@@ -18,6 +18,9 @@ FILTER_SLOTS = 1 << 20
 #: Bytes of text that ``slices`` puts together.
 SLICE_BYTES = 4_000_000
 
+#: Bits of a row's number that hold its place in its file.
+PLACE_BITS = 40
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table (doc_id, text, lang, source, n_chars) of a data folder."""
@@ -45,7 +48,7 @@ def in_written_order(table: DataFrame, *columns: str) -> DataFrame:
     try:
         rows = table.select(*columns, F.struct(F.length(name), name, F.col("_metadata.row_index")).alias("_written"))
     except AnalysisException as e:
-        if not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+        if not _unresolved(e):
             raise
         return table.select(*columns)
     return rows.repartitionByRange("_written").sortWithinPartitions("_written").drop("_written")
@@ -80,12 +83,29 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 0, most: int = SLICE
             yield batch.slice(start)
 
 
+def _unresolved(e: AnalysisException) -> bool:
+    """Whether ``e`` says that a table has no ``_metadata``, since it is not read from files."""
+    return (e.getCondition() or "").startswith("UNRESOLVED_COLUMN")
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """(doc_id, row) for every row of ``docs``: a number that no other row has, and the row itself.
 
-    The numbers are written down with the rows. Worked out anew after a lost executor, they could differ.
+    A row read from a Parquet file is numbered by the file and its place there, so texts are neither moved nor
+    copied; only the list of files is stored, and the planner broadcasts it if it is small. Other tables are written with
+    their numbers. Either way a lost executor changes no number.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered")
+    row = F.struct("*").alias("row")
+    try:
+        placed = docs.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place"), row)
+    except AnalysisException as e:
+        if not _unresolved(e):
+            raise
+        return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), row), "numbered")
+    file = F.row_number().over(Window.orderBy("path")).cast("long").alias("file")
+    files = stored(placed.select("path").distinct().select("path", file), "files")
+    number = F.shiftleft("file", PLACE_BITS) + F.col("place")
+    return placed.join(files, "path").select(number.alias("doc_id"), "row")
 
 
 def without(docs: DataFrame, dropped: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
