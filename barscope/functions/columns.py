@@ -50,3 +50,8 @@ def label(prefix: str, symbol: Column, replace_marks: bool) -> Column:
     """Watch-list line ``<prefix><symbol>,``; Indian labels turn '&' and '-' into '_'."""
     text = F.concat(F.lit(prefix), symbol, F.lit(","))
     return F.translate(text, "&-", "__") if replace_marks else text
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))

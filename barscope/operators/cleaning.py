@@ -19,9 +19,11 @@ commutative and idempotent, so:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barscope.functions.columns import utc_day
+
 KEY = ("symbol", "date1")
 
 
@@ -32,7 +34,7 @@ def as_states(loads: DataFrame, values: list[str]) -> DataFrame:
     )
 
 
-def reduce_latest(states: DataFrame, values: list[str]) -> DataFrame:
+def reduce_latest(states: DataFrame, values: list[str], key: tuple[str, ...] = KEY) -> DataFrame:
     """Reduce state records to one per key: ``symbol, date1, loaded_at, conflict, <values>``.
 
     Among the records with the greatest ``loaded_at`` the maximum and minimum
@@ -42,13 +44,13 @@ def reduce_latest(states: DataFrame, values: list[str]) -> DataFrame:
     ts = F.unix_micros("loaded_at")
     conflict = F.col("conflict").cast("int")
     vals = F.struct(*[F.col(c) for c in values])
-    agg = states.groupBy(*KEY).agg(
+    agg = states.groupBy(*key).agg(
         F.max(F.struct(ts.alias("ts"), conflict.alias("c"), vals.alias("v"))).alias("hi"),
         F.min(F.struct((-ts).alias("ts"), conflict.alias("c"), vals.alias("v"))).alias("lo"),
     )
     is_conflict = (F.col("hi.c") == 1) | ~F.col("hi.v").eqNullSafe(F.col("lo.v"))
     return agg.select(
-        *KEY,
+        *key,
         F.timestamp_micros("hi.ts").alias("loaded_at"),
         is_conflict.alias("conflict"),
         *[F.when(~is_conflict, F.col(f"hi.v.{c}")).alias(c) for c in values],
@@ -63,3 +65,16 @@ def clean_from_states(states: DataFrame, values: list[str]) -> DataFrame:
 def clean_bars(loads: DataFrame, values: list[str]) -> DataFrame:
     """One clean bar per (symbol, date1): ``symbol, date1, <values>, loaded_at``."""
     return clean_from_states(reduce_latest(as_states(loads, values), values), values)
+
+
+def bar_versions(loads: DataFrame, values: list[str]) -> DataFrame:
+    """What was known of each key from day to day: state records with ``known_from`` and ``known_until``.
+
+    ``known_from`` is the day (UTC) on which the state was loaded, ``known_until`` the day on which a later load
+    replaced it, NULL for the state that still holds. The latest load wins, so the loads of a day
+    reduce to the state at its end, whatever came before.
+    """
+    states = as_states(loads, values).select("*", utc_day(F.col("loaded_at")).alias("known_from"))
+    daily = reduce_latest(states, values, (*KEY, "known_from"))
+    later = Window.partitionBy(*KEY).orderBy("known_from")
+    return daily.withColumn("known_until", F.lead("known_from").over(later))

@@ -37,17 +37,9 @@ HIGH_LOW_SPANS = (10, 15, 20, 30, 60, 90, 180)
 
 
 
-def by_symbol():
-    """Each symbol's bars in session order."""
-    return Window.partitionBy("symbol").orderBy("date1")
-
-
-def running():
-    return by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def last_rows(n: int):
-    return by_symbol().rowsBetween(-(n - 1), Window.currentRow)
+def by_symbol(*views: str):
+    """Each symbol's bars in session order, apart for each of the ``views`` columns."""
+    return Window.partitionBy("symbol", *views).orderBy("date1")
 
 
 # Trailing min/max spans built from blocks: span -> (block span, block count).
@@ -55,27 +47,7 @@ SMALL_BLOCK, LARGE_BLOCK = 5, 30
 _BLOCKS = {10: (5, 2), 15: (5, 3), 20: (5, 4), 30: (5, 6), 60: (30, 2), 90: (30, 3), 180: (30, 6)}
 
 
-def _blocks(kind: str, span: int):
-    block, count = _BLOCKS[span]
-    base = f"{kind}{block}"
-    pick = F.least if kind == "min" else F.greatest
-    return pick(F.col(base), *[F.lag(base, block * k).over(by_symbol()) for k in range(1, count)])
-
-
-def _run_sum(name: str, scale: int) -> Column:
-    # 37 digits keep the later difference of two running sums exact at this scale.
-    return F.sum(name).over(running()).cast(T.DecimalType(37, scale))
-
-
-def _frame_sum(run: str, span: int) -> Column:
-    return F.col(run) - F.coalesce(F.lag(run, span).over(by_symbol()), F.lit(0))
-
-
-def _frame_count(cnt: str, span: int) -> Column:
-    return F.col(cnt) - F.coalesce(F.lag(cnt, span).over(by_symbol()), F.lit(0))
-
-
-def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
+def indicators(bars: DataFrame, mkt: Market | str, views: tuple[str, ...] = ()) -> DataFrame:
     """All trailing indicators of every clean bar of one market.
 
     ``bars`` holds clean bars (``symbol, date1, open, high, low, close,
@@ -88,34 +60,55 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
     flags, ``label`` and the boolean ``liquid`` gate; US adds
     ``volume_sum90`` and ``dollar_volume``, India ``ma20lacs``.
 
+    ``views`` names columns that tell several histories of a symbol apart, such as
+    what was known of it on different days; each gets indicators of its own.
+
     Catalyst prunes every window expression whose output a query does not
     read, so callers select what they need from this one definition.
     """
     mkt = _market(mkt)
+    order = by_symbol(*views)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = order.rowsBetween(1 - SMALL_BLOCK, Window.currentRow)
+
+    def run_sum(name: str, scale: int) -> Column:
+        # 37 digits keep the later difference of two running sums exact at this scale.
+        return F.sum(name).over(running).cast(T.DecimalType(37, scale))
+
+    def in_frame(run: str, span: int) -> Column:
+        """The sum or count over the last ``span`` rows, from a running one."""
+        return F.col(run) - F.coalesce(F.lag(run, span).over(order), F.lit(0))
+
+    def of_blocks(kind: str, span: int) -> Column:
+        size, count = _BLOCKS[span]
+        base = f"{kind}{size}"
+        pick = F.least if kind == "min" else F.greatest
+        return pick(F.col(base), *[F.lag(base, size * k).over(order) for k in range(1, count)])
+
     us = mkt.is_us
     cols = bars.columns
 
     # Layer 1: running sums and counts, 5-row min/max, previous date for the key check.
     layer1 = [
-        _run_sum("close", 18).alias("_s_close"),
-        F.count("close").over(running()).alias("_n_close"),
-        _run_sum("volume", 18).alias("_s_vol"),
-        F.count("volume").over(running()).alias("_n_vol"),
-        F.min("close").over(last_rows(SMALL_BLOCK)).alias("min5"),
-        F.max("close").over(last_rows(SMALL_BLOCK)).alias("max5"),
-        F.lag("date1").over(by_symbol()).alias("_prev_date"),
+        run_sum("close", 18).alias("_s_close"),
+        F.count("close").over(running).alias("_n_close"),
+        run_sum("volume", 18).alias("_s_vol"),
+        F.count("volume").over(running).alias("_n_vol"),
+        F.min("close").over(block).alias("min5"),
+        F.max("close").over(block).alias("max5"),
+        F.lag("date1").over(order).alias("_prev_date"),
     ]
     day_range = F.round(F.try_divide(F.col("high"), F.col("low")), 6)
     if not us:
         layer1 += [
-            _run_sum("in_lacs", 18).alias("_s_lacs"),
-            F.count("in_lacs").over(running()).alias("_n_lacs"),
+            run_sum("in_lacs", 18).alias("_s_lacs"),
+            F.count("in_lacs").over(running).alias("_n_lacs"),
         ]
     df = bars.withColumn("range", day_range)
     df = df.select(
         "*",
-        _run_sum("range", 6).alias("_s_range"),
-        F.count("range").over(running()).alias("_n_range"),
+        run_sum("range", 6).alias("_s_range"),
+        F.count("range").over(running).alias("_n_range"),
         *layer1,
     )
 
@@ -134,23 +127,23 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
 
     # Layer 2: frame sums from running sums; min/max up to 30 rows from 5-row blocks.
     def mean(run: str, cnt: str, span: int) -> Column:
-        n = _frame_count(cnt, span)
-        return F.when(n > 0, _frame_sum(run, span) / n)
+        n = in_frame(cnt, span)
+        return F.when(n > 0, in_frame(run, span) / n)
 
     layer2 = [
         *[F.round(mean("_s_close", "_n_close", n), 2).alias(f"ma{n}") for n in MA_SPANS],
         F.round(mean("_s_vol", "_n_vol", 10), 2).alias("volume_ma10"),
-        F.when(_frame_count("_n_range", 20) > 0, _frame_sum("_s_range", 20)).alias("avg_range"),
+        F.when(in_frame("_n_range", 20) > 0, in_frame("_s_range", 20)).alias("avg_range"),
     ]
     for n in (10, 15, 20, 30):
-        layer2 += [_blocks("min", n).alias(f"min{n}"), _blocks("max", n).alias(f"max{n}")]
+        layer2 += [of_blocks("min", n).alias(f"min{n}"), of_blocks("max", n).alias(f"max{n}")]
     if us:
         layer2.append(
-            F.when(_frame_count("_n_vol", 90) > 0, _frame_sum("_s_vol", 90)).alias("volume_sum90")
+            F.when(in_frame("_n_vol", 90) > 0, in_frame("_s_vol", 90)).alias("volume_sum90")
         )
     else:
-        n20 = _frame_count("_n_lacs", 20)
-        s20 = _frame_sum("_s_lacs", 20)
+        n20 = in_frame("_n_lacs", 20)
+        s20 = in_frame("_s_lacs", 20)
         layer2 += [
             F.when(n20 > 0, s20 / n20).alias("ma20lacs"),
             # exact form of ma20lacs > floor: no rounded quotient is compared
@@ -170,9 +163,9 @@ def indicators(bars: DataFrame, mkt: Market | str) -> DataFrame:
     # symbol's previous bar for two-session patterns (pruned when unused).
     df = df.select(
         "*",
-        *[e for n in (60, 90, 180) for e in (_blocks("min", n).alias(f"min{n}"),
-                                             _blocks("max", n).alias(f"max{n}"))],
-        *[F.lag(c).over(by_symbol()).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
+        *[e for n in (60, 90, 180) for e in (of_blocks("min", n).alias(f"min{n}"),
+                                             of_blocks("max", n).alias(f"max{n}"))],
+        *[F.lag(c).over(order).alias(f"prev_{c}") for c in ("date1", "open", "close", "liquid")],
     )
 
     # Row-level results.

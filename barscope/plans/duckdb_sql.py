@@ -518,7 +518,8 @@ def _later(m: str, bars: tuple[int, ...]) -> str:
     return f"SELECT * FROM (SELECT *, {gains} FROM ({indicators_sql(m)}) i) l WHERE liquid"
 
 
-def _backtest(m: str) -> str:
+def followed_conditions(m: str) -> dict[str, str]:
+    """Conditions of the watch-lists that are followed over the history, by the name of their screen."""
     us = {
         "us_mover_15": US_MOVER_15,
         "us_combined_universe": f"({US_MOVER_30}) OR ({US_MOVER_90}) OR ({US_MOVER_180})",
@@ -529,13 +530,17 @@ def _backtest(m: str) -> str:
         "india_mover_15": INDIA_MOVER_15,
         "india_combined_universe": f"({' OR '.join(INDIA_LONG.values())}) AND {INDIA_LONG_COMMON}",
     }
+    return us if _is_us(m) else india
+
+
+def _backtest(m: str) -> str:
     holds = (10, 20, 50)
     parts = [
         f"""SELECT '{m}' AS market, '{name}' AS screen, {h} AS h, count(*) FILTER (picked) AS picks,
   count(gain) FILTER (picked) AS measured, count(*) FILTER (picked AND gain > 0) AS wins,
   avg(gain) FILTER (picked) AS mean_return, avg(gain - usual) FILTER (picked) AS mean_excess
 FROM (SELECT coalesce({cond}, false) AS picked, gain{h} AS gain, avg(gain{h}) OVER (PARTITION BY date1) AS usual FROM later_{m}) g"""
-        for name, cond in (us if _is_us(m) else india).items() for h in holds
+        for name, cond in followed_conditions(m).items() for h in holds
     ]
     return " UNION ALL ".join(parts)
 
@@ -559,3 +564,27 @@ GROUP BY rise, spread"""
 MOVER_THRESHOLD_SWEEP_SQL = "WITH " + ", ".join(f"later_{m} AS MATERIALIZED ({_later(m, (20,))})" for m in TABLE) + (
     " " + " UNION ALL ".join(_sweep(m) for m in TABLE)
 )
+
+
+def _listed(rows: str, m: str, label: str = "label") -> str:
+    return " UNION ".join(
+        f"SELECT '{m}' AS market, '{name}' AS screen, date1, {label} AS label FROM {rows} WHERE liquid AND label IS NOT NULL AND ({cond})"
+        for name, cond in followed_conditions(m).items()
+    )
+
+
+def _seen_then(m: str) -> str:
+    """Indicators of every session from what was loaded by its end; each view is a symbol of its own, ``<symbol>@<date>``."""
+    day = "try_strptime(date, '%Y%m%d')::DATE" if _is_us(m) else "date1"
+    loads = f"""(SELECT b.* REPLACE (b.symbol || '@' || d.day AS symbol) FROM {TABLE[m]} b
+      JOIN (SELECT DISTINCT symbol, {day} AS day FROM {TABLE[m]}) d ON b.symbol = d.symbol AND b.loaded_at < d.day + INTERVAL 1 DAY)"""
+    return f"SELECT * FROM ({indicators_sql(m).replace(TABLE[m], loads)}) v WHERE symbol LIKE '%@' || date1"
+
+
+# each session's lists from two sets of loads: all, and those that had arrived by the end of the day
+WATCHLIST_RESTATEMENTS_SQL = "WITH " + ", ".join(
+    f"now_{m} AS MATERIALIZED ({indicators_sql(m)}), then_{m} AS MATERIALIZED ({_seen_then(m)})" for m in TABLE
+) + ", now_lists AS (" + " UNION ".join(_listed(f"now_{m}", m) for m in TABLE) + "), then_lists AS (" + " UNION ".join(
+    _listed(f"then_{m}", m, "regexp_replace(label, '@[^,]*', '')") for m in TABLE
+) + """) SELECT *, 'added' AS change FROM (FROM now_lists EXCEPT FROM then_lists) a
+UNION ALL SELECT *, 'dropped' FROM (FROM then_lists EXCEPT FROM now_lists) d"""

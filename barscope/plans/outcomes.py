@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barscope.functions.columns import dec, passes
-from barscope.markets import MARKETS
+from barscope.markets import MARKETS, Market
 from barscope.operators import screens as S
 from barscope.operators.indicators import by_symbol
 from barscope.plans.bars import market_indicators
@@ -17,6 +17,7 @@ from barscope.plans.sinks import union_all
 #: Bars after a pick at which its close is compared.
 HOLDING_BARS = (10, 20, 50)
 
+#: Watch-lists that are followed over the history, by the name of their screen.
 US_TESTED = {
     "us_mover_15": S.us_mover_15,
     "us_combined_universe": S.us_combined,
@@ -32,6 +33,11 @@ SPREADS = (20, 30, 70, 90)
 SWEEP_BARS = 20
 
 
+def followed_screens(mkt: Market) -> dict[str, Column]:
+    """The tests of the market's followed watch-lists, by name."""
+    return {name: test() for name, test in (US_TESTED if mkt.is_us else INDIA_TESTED).items()}
+
+
 def _gain(later: Column) -> Column:
     """Percent from a bar's close to ``later``; NULL if either is, or if the close is not positive."""
     close = F.col("close")
@@ -76,7 +82,7 @@ def screen_backtest(spark: SparkSession, root: str) -> DataFrame:
     """
     frames = []
     for name, mkt in MARKETS.items():
-        screens = {k: cond() for k, cond in (US_TESTED if mkt.is_us else INDIA_TESTED).items()}
+        screens = followed_screens(mkt)
         cases = spark.range(1).select(_each(screens).alias("screen")).select("screen", _each(HOLDING_BARS).alias("h"))
         found = cases.join(screen_returns(market_indicators(spark, root, mkt), screens), ["screen", "h"], "left")
         frames.append(found.select(F.lit(name).alias("market"), "*"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barscope.plans import audit, bars, breadth, history, jobs, listings, outcomes, screening, store
+from barscope.plans import audit, bars, breadth, history, jobs, listings, outcomes, restatements, screening, store
 from barscope.plans import duckdb_sql as sql
 from barscope.sources import shares
 from tests.compare import duckdb_rows, mismatches
@@ -66,6 +66,7 @@ CASES = {
     "india_listing_links": (listings.india_listing_links, sql.INDIA_LISTING_LINKS_SQL),
     "screen_backtest": (outcomes.screen_backtest, sql.SCREEN_BACKTEST_SQL),
     "mover_threshold_sweep": (outcomes.mover_threshold_sweep, sql.MOVER_THRESHOLD_SWEEP_SQL),
+    "watchlist_restatements": (restatements.watchlist_restatements, sql.WATCHLIST_RESTATEMENTS_SQL),
     "all_markets_watchlists": (jobs.all_markets_watchlists, sql.ALL_MARKETS_WATCHLISTS_SQL),
 }
 
