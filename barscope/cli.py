@@ -1,13 +1,13 @@
 """Command line: run the daily jobs with spark-submit.
 
-    spark-submit -m barscope us --market nyse --as-of 2024-08-09 --bars <root> --out <out>
-    spark-submit -m barscope india --as-of 2024-06-14 --prev 2024-06-13 --bars <root> --out <out>
-    spark-submit -m barscope all --bars <root> --out <out>
-    spark-submit -m barscope backfill --market nyse --start 2024-07-01 --end 2024-08-30 --bars <root> --out <out>
-    spark-submit -m barscope clean --market bse --bars <root> --out <out>
-
-``--bars`` is the folder holding ``<table>.parquet`` raw tables.  The master,
-memory and the shared ``spark.checkpoint.dir`` come from spark-submit.
+    spark-submit screen.py us --market nyse --as-of 2024-08-09 --bars <root> --out <out>
+    spark-submit screen.py india --as-of 2024-06-14 --prev 2024-06-13 --bars <root> --out <out>
+    spark-submit screen.py all --bars <root> --out <out>
+    spark-submit screen.py backfill --market nyse --start 2024-07-01 --end 2024-08-30 --bars <root> --out <out>
+    spark-submit screen.py clean --market bse --bars <root> --out <out>
+
+``screen.py`` lies beside this package.  ``--bars`` is the folder holding ``<table>.parquet``
+raw tables.  The master, memory and the shared ``spark.checkpoint.dir`` come from spark-submit.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         if name == "backfill":
             p.add_argument("--start")
             p.add_argument("--end")
-            p.add_argument("--chunk", type=int)
+            p.add_argument("--chunk", type=int, default=backfill.MONTH_SESSIONS)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"barscope-{args.job}").getOrCreate()
