@@ -2,7 +2,8 @@
 
 Each exchange has a stream and a bar state table of its own. Per micro-batch: merge the
 loads into the state table; if the batch touched a session on or before the as-of date,
-recompute the day's rows from the clean state and rewrite each list whose content changed.
+recompute the day's rows of the symbols it touched (see ``tail``), store them, and rewrite each
+list whose content changed. A batch that is run again writes its own rows anew.
 Intraday polls of a session are replaced by its later loads in the state table, so after
 the last load the lists equal those of the daily job, in whatever order the exchanges came.
 """
@@ -22,7 +23,9 @@ from barscope.operators.indicators import indicators
 from barscope.plans.jobs import india_lists, us_lists
 from barscope.plans.merge import clean_table
 from barscope.plans.sinks import union_all, write_list
+from barscope.session import shared_dir
 from barscope.streaming.ingest import start_ingest
+from barscope.streaming.tail import changed_indicators, first_changes
 
 #: Exchanges whose lists are made together.
 REGIONS = {"nyse": ("nyse",), "nasdaq": ("nasdaq",), "india": ("bse", "nse")}
@@ -49,12 +52,34 @@ def _lists(region: str, rows: dict[str, DataFrame], days: list[dt.date]) -> dict
     return india_lists(rows, *days) if region == "india" else us_lists(rows[region], region)
 
 
+def refresh_rows(spark: SparkSession, root: str, name: str, loads: DataFrame, days: list[dt.date], batch_id: int) -> bool:
+    """Store the rows of ``days`` of the symbols that ``loads`` changed; False if none can have changed."""
+    changes = first_changes(loads, max(days)).checkpoint()
+    ind = changed_indicators(spark, f"{root}/{name}/state", name, changes, max(days))
+    if ind is None:
+        return False
+    # a symbol without a liquid bar gets a row too, which takes the place of an earlier one
+    touched = changes.select("symbol", "first", F.explode(F.array(*map(F.lit, days))).alias("date1")).filter("date1 >= first")
+    rows = touched.drop("first").join(ind.drop("first").filter("liquid"), ["symbol", "date1"], "left")
+    rows.write.mode("overwrite").parquet(f"{root}/{name}/rows/batch_id={batch_id}")
+    return True
+
+
+def latest_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The liquid indicator rows of the watched days as the latest batches left them."""
+    try:
+        rows = spark.read.parquet(f"{root}/{name}/rows")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return indicators(clean_table(spark, f"{root}/{name}/state", name), name).filter("false")
+    last = F.max_by(F.struct("*"), "batch_id").alias("last")
+    return rows.groupBy("symbol", "date1").agg(last).select("last.*").drop("batch_id").filter("liquid")
+
+
 def rewrite_changed_lists(spark: SparkSession, root: str, region: str, days: list[dt.date]) -> None:
-    """Bring the lists under ``root/lists`` up to date with the state tables ``root/<exchange>/state``."""
-    rows = {}
-    for name in REGIONS[region]:
-        clean = clean_table(spark, f"{root}/{name}/state", name).filter(F.col("date1") <= F.lit(max(days)))
-        rows[name] = indicators(clean, name).filter(F.col("date1").isin(days) & F.col("liquid")).persist()
+    """Bring the lists under ``root/lists`` up to date with the stored rows of the region's exchanges."""
+    rows = {name: latest_rows(spark, root, name).persist() for name in REGIONS[region]}
     try:
         lists = {name: df.select("label").distinct() for name, df in _lists(region, rows, days).items()}
         stored = {name: _stored(spark, f"{root}/lists/{name}") for name in lists}
@@ -88,14 +113,18 @@ def start_watchlist_streams(spark: SparkSession, sources: dict[str, str], region
     # exchanges merge at the same time, but take turns at the lists; the last turn sees every merge
     turn = threading.Lock()
 
-    def after(batch_spark: SparkSession, loads: DataFrame, batch_id: int) -> None:
-        if not loads.filter(F.col("date1") <= F.lit(max(days))).isEmpty():
-            with turn:
-                rewrite_changed_lists(batch_spark, root, region, days)
+    def after(name: str):
+        def refresh(batch_spark: SparkSession, loads: DataFrame, batch_id: int) -> None:
+            if refresh_rows(batch_spark, root, name, loads, days, batch_id):
+                with turn:
+                    rewrite_changed_lists(batch_spark, root, region, days)
+
+        return refresh
 
+    shared_dir(spark)
     return [
         start_ingest(spark, sources[name], name, f"{root}/{name}/state", f"{root}/{name}/quarantine",
-                     f"{root}/{name}/checkpoint", files_per_batch, available_now, then=after)
+                     f"{root}/{name}/checkpoint", files_per_batch, available_now, then=after(name))
         for name in REGIONS[region]
     ]
 
