@@ -588,3 +588,34 @@ WATCHLIST_RESTATEMENTS_SQL = "WITH " + ", ".join(
     _listed(f"then_{m}", m, "regexp_replace(label, '@[^,]*', '')") for m in TABLE
 ) + """) SELECT *, 'added' AS change FROM (FROM now_lists EXCEPT FROM then_lists) a
 UNION ALL SELECT *, 'dropped' FROM (FROM then_lists EXCEPT FROM now_lists) d"""
+
+
+SESSION_LEADERS_SQL = " UNION ALL ".join(
+    f"""SELECT '{m}' AS market, date1, rank::INT AS rank, symbol, label, pctchange::DOUBLE AS pctchange,
+  count(*) OVER (PARTITION BY symbol ORDER BY date1) AS times
+FROM (SELECT *, row_number() OVER (PARTITION BY date1 ORDER BY pctchange DESC, symbol) AS rank
+      FROM ({indicators_sql(m)}) i WHERE liquid AND pctchange IS NOT NULL) r WHERE rank <= 10"""
+    for m in TABLE
+)
+
+YEARLY_HIGH_LOW_BREADTH_SQL = "WITH " + ", ".join(f"bars_{m} AS MATERIALIZED ({indicators_sql(m)})" for m in TABLE) + " UNION ALL ".join(
+    f"""{" " if i == 0 else ""}SELECT '{m}' AS market, date1, count(*) FILTER (ok) AS measured,
+  count(*) FILTER (ok AND close > top) AS highs, count(*) FILTER (ok AND close < bottom) AS lows
+FROM (SELECT b.date1, b.close, max(y.close) AS top, min(y.close) AS bottom,
+        b.liquid AND b.close IS NOT NULL AND count(y.close) > 0
+        AND EXISTS (FROM bars_{m} o WHERE o.symbol = b.symbol AND o.date1 <= b.date1 - INTERVAL 1 YEAR) AS ok
+      FROM bars_{m} b LEFT JOIN bars_{m} y
+        ON y.symbol = b.symbol AND y.date1 < b.date1 AND y.date1 >= b.date1 - INTERVAL 1 YEAR
+      GROUP BY b.symbol, b.date1, b.close, b.liquid) y GROUP BY date1"""
+    for i, m in enumerate(TABLE)
+)
+
+# exact counts; the query's are estimates
+MONTHLY_BREADTH_CUBE_SQL = "SELECT coalesce(market, 'all') AS market, coalesce(band, 'all') AS band, coalesce(month, 'all') AS month, " + (
+    "count(*) AS bars, count(DISTINCT name)::DOUBLE AS symbols, count(DISTINCT name) FILTER (above50 = 1 AND above150 = 1)::DOUBLE AS uptrend_symbols FROM ("
+) + " UNION ALL ".join(
+    f"""SELECT '{m}' AS market, '{m}' || symbol AS name, strftime(date1, '%Y-%m') AS month, above50, above150,
+  CASE WHEN close <= 10 THEN 'under10' WHEN close <= 30 THEN 'under30' WHEN close <= 50 THEN 'under50' WHEN close <= 100 THEN 'under100' ELSE 'above100' END AS band
+FROM ({indicators_sql(m)}) i WHERE liquid AND close IS NOT NULL"""
+    for m in TABLE
+) + ") r GROUP BY CUBE (market, band, month)"

@@ -15,13 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barscope.markets import INDIA_AS_OF, INDIA_PREV, US_AS_OF, as_date, market as _market
+from barscope.markets import INDIA_AS_OF, INDIA_PREV, MARKETS, US_AS_OF, as_date, market as _market
 from barscope.operators import screens as S
 from barscope.operators.breadth import breadth_row
 from barscope.plans.bars import market_indicators
 from barscope.plans.screening import labels, narrow_movers, only_in, pattern_pairs, snapshot_of, snapshot_report
 from barscope.plans.sinks import (
-    read_list, read_pairs_csv, union_all, write_list, write_pairs_csv, write_report,
+    make_folder, read_list, read_pairs_csv, union_all, write_list, write_pairs_csv, write_report,
 )
 from barscope.session import job_output, shared_dir
 from barscope.sources.bars import load_bars
@@ -201,6 +201,13 @@ def _tagged(df: DataFrame, market: str, screen: str) -> DataFrame:
     return df.select(F.lit(market).alias("market"), F.lit(screen).alias("screen"), "label")
 
 
+def screen_names() -> list[tuple[str, str]]:
+    """Market and screen of every list of ``all_screens``."""
+    us, india = [*US_SCREENS, "float_rotation"], [*INDIA_SCREENS, "two_session_pattern"]
+    lists = [(m, screen) for m, mkt in MARKETS.items() for screen in (us if mkt.is_us else india)]
+    return [*lists, ("bse", "bse_only_movers")]
+
+
 def all_screens(spark: SparkSession, root: str, us_as_of=None, india_as_of=None, prev=None) -> DataFrame:
     """Every screen of every market: ``market, screen, label`` (not written).
 
@@ -240,8 +247,10 @@ def all_markets_watchlists(spark: SparkSession, root: str, us_as_of=None, india_
     path = out or job_output(spark, "all_markets_watchlists", root)
     rows = all_screens(spark, root, us_as_of, india_as_of, prev)
     rows.hint("rebalance", "market", "screen").write.mode("overwrite").partitionBy("market", "screen").text(path)
+    for m, screen in screen_names():  # a list without a label has a folder too
+        make_folder(spark, f"{path}/market={m}/screen={screen}")
     written = spark.read.text(path)
-    if "market" not in written.columns:  # no list had a row, so there are no folders by market
+    if "market" not in written.columns:  # no list had a row
         return spark.createDataFrame([], "market string, screen string, label string")
     return written.select("market", "screen", F.col("value").alias("label"))
 

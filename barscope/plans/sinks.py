@@ -18,6 +18,12 @@ from pyspark.sql import types as T
 KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder in whatever file system ``path`` names; one that exists stays as it is."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def write_list(labels: DataFrame, path: str) -> None:
     """One text folder, one label per line, overwrite."""
     labels.select("label").coalesce(1).write.mode("overwrite").text(path)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barscope.plans import audit, bars, breadth, history, jobs, listings, outcomes, restatements, screening, store
+from barscope.plans import audit, bars, breadth, cube, history, jobs, leaders, listings, outcomes, restatements, screening, store
 from barscope.plans import duckdb_sql as sql
 from barscope.sources import shares
 from tests.compare import duckdb_rows, mismatches
@@ -67,6 +67,8 @@ CASES = {
     "screen_backtest": (outcomes.screen_backtest, sql.SCREEN_BACKTEST_SQL),
     "mover_threshold_sweep": (outcomes.mover_threshold_sweep, sql.MOVER_THRESHOLD_SWEEP_SQL),
     "watchlist_restatements": (restatements.watchlist_restatements, sql.WATCHLIST_RESTATEMENTS_SQL),
+    "session_leaders": (leaders.session_leaders, sql.SESSION_LEADERS_SQL),
+    "yearly_high_low_breadth": (leaders.yearly_high_low_breadth, sql.YEARLY_HIGH_LOW_BREADTH_SQL),
     "all_markets_watchlists": (jobs.all_markets_watchlists, sql.ALL_MARKETS_WATCHLISTS_SQL),
 }
 
@@ -78,3 +80,13 @@ def test_query_matches_reference_sql(spark, data_dir, name):
     got = [tuple(r) for r in query(spark, folder).collect()]
     _, want = duckdb_rows(folder, statement)
     assert mismatches(got, want) == []
+
+
+def test_estimated_counts_are_within_five_percent(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in cube.monthly_breadth_cube(spark, folder).collect()}
+    want = {r[:3]: r[3:] for r in duckdb_rows(folder, sql.MONTHLY_BREADTH_CUBE_SQL)[1]}
+    assert got.keys() == want.keys()
+    for key, (bars_, *counts) in want.items():
+        assert got[key][0] == bars_
+        assert all(abs(estimate - exact) <= 0.05 * exact for estimate, exact in zip(got[key][1:], counts))
