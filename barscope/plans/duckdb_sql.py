@@ -619,3 +619,8 @@ MONTHLY_BREADTH_CUBE_SQL = "SELECT coalesce(market, 'all') AS market, coalesce(b
 FROM ({indicators_sql(m)}) i WHERE liquid AND close IS NOT NULL"""
     for m in TABLE
 ) + ") r GROUP BY CUBE (market, band, month)"
+
+BARS_BY_SYMBOL_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS market, symbol, date1, " + ", ".join(f"{c}::DOUBLE AS {c}" for c in ("ma10", "ma20", "ma50", "ma150", "adr", *(f"pct{n}d" for n in SPANS)))
+    + f" FROM ({indicators_sql(m)}) i" for m in TABLE
+)

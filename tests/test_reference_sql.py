@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barscope.plans import audit, bars, breadth, cube, history, jobs, leaders, listings, outcomes, restatements, screening, store
+from barscope.plans import audit, bars, breadth, cube, history, jobs, leaders, listings, outcomes, restatements, screening, store, symbol_store
 from barscope.plans import duckdb_sql as sql
 from barscope.sources import shares
 from tests.compare import duckdb_rows, mismatches
@@ -67,6 +67,7 @@ CASES = {
     "screen_backtest": (outcomes.screen_backtest, sql.SCREEN_BACKTEST_SQL),
     "mover_threshold_sweep": (outcomes.mover_threshold_sweep, sql.MOVER_THRESHOLD_SWEEP_SQL),
     "watchlist_restatements": (restatements.watchlist_restatements, sql.WATCHLIST_RESTATEMENTS_SQL),
+    "bars_by_symbol": (symbol_store.bars_by_symbol, sql.BARS_BY_SYMBOL_SQL),
     "session_leaders": (leaders.session_leaders, sql.SESSION_LEADERS_SQL),
     "yearly_high_low_breadth": (leaders.yearly_high_low_breadth, sql.YEARLY_HIGH_LOW_BREADTH_SQL),
     "all_markets_watchlists": (jobs.all_markets_watchlists, sql.ALL_MARKETS_WATCHLISTS_SQL),
