@@ -624,3 +624,48 @@ BARS_BY_SYMBOL_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS market, symbol, date1, " + ", ".join(f"{c}::DOUBLE AS {c}" for c in ("ma10", "ma20", "ma50", "ma150", "adr", *(f"pct{n}d" for n in SPANS)))
     + f" FROM ({indicators_sql(m)}) i" for m in TABLE
 )
+
+
+def _bases(m: str) -> str:
+    pick = followed_conditions(m)["us_combined_universe" if _is_us(m) else "india_combined_universe"]
+    return f"""SELECT '{m}' AS market, symbol, base_start, base_end, bars, top::DOUBLE AS top, bottom::DOUBLE AS bottom,
+  CASE WHEN way IS NULL THEN 'open' WHEN way.up THEN 'up' ELSE 'down' END AS outcome, way.date1 AS left_on
+FROM (SELECT *, (SELECT min({{'date1': l.date1, 'up': l.close > r.top}}) FROM bars_{m} l
+        WHERE l.symbol = r.symbol AND l.date1 > r.base_end AND (l.close > r.top OR l.close < r.bottom)) AS way
+  FROM (SELECT symbol, min(date1) AS base_start, max(date1) AS base_end, count(*) AS bars, max(close) AS top, min(close) AS bottom
+    FROM (SELECT *, n - row_number() OVER (PARTITION BY symbol ORDER BY date1) AS run
+          FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date1) AS n FROM bars_{m}) b WHERE {NARROW_DAY}) k
+    GROUP BY symbol, run HAVING count(*) >= 3 AND arg_min(coalesce(liquid AND ({pick}), false), date1)) r) w"""
+
+
+NARROW_BASE_OUTCOMES_SQL = "WITH " + ", ".join(f"bars_{m} AS MATERIALIZED ({indicators_sql(m)})" for m in TABLE) + (
+    " " + " UNION ALL ".join(_bases(m) for m in TABLE)
+)
+
+
+def _trades(m: str) -> str:
+    """Walks from trade to trade: the first pick, then each time the first one from the last sale on."""
+    picks = " UNION ALL ".join(
+        f"SELECT '{name}' AS screen, symbol, date1 FROM bars_{m} WHERE liquid AND ({cond})" for name, cond in followed_conditions(m).items()
+    )
+    return f"""picks_{m} AS MATERIALIZED (
+  SELECT screen, symbol, date1 AS signal_date, buy.date1 AS buy_date, buy.open AS buy_price, sell.date1 AS sell_date, sell.open AS sell_price
+  FROM (SELECT *, (SELECT min({{'date1': s.date1, 'open': s.open}}) FROM bars_{m} s WHERE s.symbol = e.symbol AND s.date1 > fall AND s.open > 0) AS sell
+    FROM (SELECT *, (SELECT min(x.date1) FROM bars_{m} x WHERE x.symbol = b.symbol AND x.date1 >= buy.date1 AND x.below) AS fall
+      FROM (SELECT *, (SELECT min({{'date1': o.date1, 'open': o.open}}) FROM bars_{m} o WHERE o.symbol = p.symbol AND o.date1 > p.date1 AND o.open > 0) AS buy
+            FROM ({picks}) p) b WHERE buy IS NOT NULL) e) t),
+trades_{m} AS (
+  SELECT * FROM picks_{m} QUALIFY row_number() OVER (PARTITION BY screen, symbol ORDER BY signal_date) = 1
+  UNION ALL
+  SELECT p.* FROM trades_{m} t JOIN picks_{m} p ON p.screen = t.screen AND p.symbol = t.symbol AND p.signal_date >= t.sell_date
+  QUALIFY row_number() OVER (PARTITION BY p.screen, p.symbol ORDER BY p.signal_date) = 1)"""
+
+
+WATCHLIST_TRADES_SQL = "WITH RECURSIVE " + ", ".join(
+    f"""bars_{m} AS MATERIALIZED (SELECT *, {_micro('close')} * count(close) OVER t < {_micro('sum(close) OVER t')} AS below
+  FROM ({indicators_sql(m)}) i WINDOW t AS (PARTITION BY symbol ORDER BY date1 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)), {_trades(m)}"""
+    for m in TABLE
+) + " " + " UNION ALL ".join(
+    f"""SELECT '{m}' AS market, screen, symbol, signal_date, buy_date, buy_price::DOUBLE AS buy_price, sell_date, sell_price::DOUBLE AS sell_price,
+  100 * (sell_price::DOUBLE / buy_price::DOUBLE - 1) AS return_pct FROM trades_{m}""" for m in TABLE
+)

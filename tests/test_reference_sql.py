@@ -4,7 +4,10 @@ import os
 
 import pytest
 
-from barscope.plans import audit, bars, breadth, cube, history, jobs, leaders, listings, outcomes, restatements, screening, store, symbol_store
+from barscope.plans import (
+    audit, bars, bases, breadth, cube, history, jobs, leaders, listings, outcomes, restatements, screening, store, symbol_store,
+    trades,
+)
 from barscope.plans import duckdb_sql as sql
 from barscope.sources import shares
 from tests.compare import duckdb_rows, mismatches
@@ -70,6 +73,8 @@ CASES = {
     "bars_by_symbol": (symbol_store.bars_by_symbol, sql.BARS_BY_SYMBOL_SQL),
     "session_leaders": (leaders.session_leaders, sql.SESSION_LEADERS_SQL),
     "yearly_high_low_breadth": (leaders.yearly_high_low_breadth, sql.YEARLY_HIGH_LOW_BREADTH_SQL),
+    "watchlist_trades": (trades.watchlist_trades, sql.WATCHLIST_TRADES_SQL),
+    "narrow_base_outcomes": (bases.narrow_base_outcomes, sql.NARROW_BASE_OUTCOMES_SQL),
     "all_markets_watchlists": (jobs.all_markets_watchlists, sql.ALL_MARKETS_WATCHLISTS_SQL),
 }
 
