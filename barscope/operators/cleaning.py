@@ -67,14 +67,19 @@ def clean_bars(loads: DataFrame, values: list[str]) -> DataFrame:
     return clean_from_states(reduce_latest(as_states(loads, values), values), values)
 
 
+def daily_states(loads: DataFrame, values: list[str]) -> DataFrame:
+    """State records of each key at the end of every day on which it was loaded, ``known_from`` (UTC).
+
+    The latest load wins, so the loads of a day reduce to the state at its end, whatever came before.
+    """
+    states = as_states(loads, values).select("*", utc_day(F.col("loaded_at")).alias("known_from"))
+    return reduce_latest(states, values, (*KEY, "known_from"))
+
+
 def bar_versions(loads: DataFrame, values: list[str]) -> DataFrame:
     """What was known of each key from day to day: state records with ``known_from`` and ``known_until``.
 
-    ``known_from`` is the day (UTC) on which the state was loaded, ``known_until`` the day on which a later load
-    replaced it, NULL for the state that still holds. The latest load wins, so the loads of a day
-    reduce to the state at its end, whatever came before.
+    ``known_until`` is the day on which a later load replaced the state, NULL for the state that still holds.
     """
-    states = as_states(loads, values).select("*", utc_day(F.col("loaded_at")).alias("known_from"))
-    daily = reduce_latest(states, values, (*KEY, "known_from"))
     later = Window.partitionBy(*KEY).orderBy("known_from")
-    return daily.withColumn("known_until", F.lead("known_from").over(later))
+    return daily_states(loads, values).withColumn("known_until", F.lead("known_from").over(later))
