@@ -39,17 +39,22 @@ def yearly_extremes(ind: DataFrame) -> DataFrame:
 
     Halts don't stretch a year. A close equal to an earlier one is no new high or low.
     """
-    # of equal closes the earliest bar counts, so the extreme is the bar itself only if it stands alone
-    closed = "if(close is not null, struct(close, {}unix_date(date1) as day), null)"
-    own = F.unix_date("date1")
+    # Closes are compared by their rank within the symbol, a number that a long frame compares quickly. Of equal closes
+    # the earliest bar counts, so the extreme is the bar itself only if it stands alone.
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("date1")).cast("long")
+    rank = F.shiftleft(F.dense_rank().over(Window.partitionBy("symbol").orderBy("close")).cast("long"), 32)
     rows = ind.select(
-        "date1", "liquid", "close",
+        "symbol", "date1", "liquid", F.col("close").isNotNull().alias("closed"),
+        F.when(F.col("close").isNotNull(), rank - place).alias("up"), F.when(F.col("close").isNotNull(), rank + place).alias("down"),
+    )
+    rows = rows.select(
+        "date1", "liquid", "closed",
         (F.min("date1").over(Window.partitionBy("symbol").orderBy("date1")) <= F.add_months("date1", -12)).alias("old"),
-        F.expr(f"count(close) {YEAR}").alias("closes"),
-        (-F.expr(f"max({closed.format('-')}) {YEAR}")["day"] == own).alias("high"),
-        (F.expr(f"min({closed.format('')}) {YEAR}")["day"] == own).alias("low"),
+        (F.expr(f"max(up) {YEAR}") == F.col("up")).alias("high"),
+        (F.expr(f"min(down) {YEAR}") == F.col("down")).alias("low"),
     )
-    measured = F.col("liquid") & F.col("close").isNotNull() & F.col("old") & (F.col("closes") > 1)
+    # a bar that is both has no other close in its year
+    measured = F.col("liquid") & F.col("closed") & F.col("old") & ~(F.col("high") & F.col("low"))
     return rows.groupBy("date1").agg(
         F.count_if(measured).alias("measured"), F.count_if(measured & F.col("high")).alias("highs"), F.count_if(measured & F.col("low")).alias("lows")
     )

@@ -1,6 +1,7 @@
 """Session leaders and yearly extremes on hand-made bars."""
 
 import datetime as dt
+import re
 
 from barscope.operators.cleaning import clean_bars
 from barscope.operators.indicators import indicators
@@ -42,3 +43,8 @@ def test_a_year_is_measured_in_days(spark):
 def test_every_list_has_a_folder(spark, data_dir, tmp_path):
     all_markets_watchlists(spark, f"{data_dir}/sf0.001", out=str(tmp_path))
     assert all((tmp_path / f"market={m}" / f"screen={s}").is_dir() for m, s in screen_names())
+
+
+def test_year_long_frames_compare_whole_numbers(spark):
+    plan = yearly_extremes(rows_of(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"YEAR, currentrow\$\(\)\)\) AS \w+#\d+(L?)", plan) == ["L", "L"]
