@@ -59,7 +59,7 @@ def refresh_bars(spark: SparkSession, root: str, loads: DataFrame, market: str,
     """Store the polls among ``loads``, and the bars of all sessions that they belong to."""
     values = value_columns(_market(market).is_us)
     fresh = polls_of(loads, values)
-    fresh.write.mode("overwrite").partitionBy("month").parquet(f"{root}/polls/batch_id={batch_id}")
+    fresh.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{root}/polls/batch_id={batch_id}")
     try:
         polls = spark.read.parquet(f"{root}/polls").filter(F.col("batch_id") <= batch_id)
     except AnalysisException as e:
