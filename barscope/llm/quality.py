@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barscope.llm.shingles import windows
 from barscope.llm.tables import stored
@@ -17,10 +19,12 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 
-#: Labelled documents at most that the forest is grown and calibrated on.
-LABELLED_ROWS = 20_000
+#: Trees of the forest, and clean labelled documents that each has at least, if there are so many.
 TREES, TREE_ROWS = 200, 256
 
+#: Path lengths are rounded to so many decimals, so that a table of all that occur stays small.
+LENGTH_DECIMALS = 3
+
 #: Share of the clean labelled documents that the calibrated threshold may reject.
 CLEAN_LOSS = 0.001
 
@@ -78,34 +82,36 @@ def features(statistics: np.ndarray) -> np.ndarray:
     ])
 
 
+def grown_tree(rows: np.ndarray, seed: int) -> np.ndarray:
+    """The nodes (feature, low, split, high, left, right, path length) of a tree of random splits of ``rows``."""
+    nodes: list[list[float]] = []
+    _grow(rows, 0, int(np.ceil(np.log2(max(min(len(rows), TREE_ROWS), 2)))), nodes, np.random.default_rng(seed))
+    return np.array(nodes)
+
+
+def _grow(rows: np.ndarray, depth: int, most: int, nodes: list[list[float]], random: np.random.Generator) -> int:
+    """Adds a node and those below; returns its number."""
+    at = len(nodes)
+    low, high = rows.min(axis=0), rows.max(axis=0)
+    feature = int(random.integers(rows.shape[1]))
+    split = random.uniform(low[feature], high[feature])
+    nodes.append([feature, low[feature], split, high[feature], -1, -1, depth + _expected_path(len(rows))])
+    if depth < most and len(rows) > 1:
+        left = rows[:, feature] <= split
+        for column, part in ((4, rows[left]), (5, rows[~left])):
+            if len(part):
+                nodes[at][column] = _grow(part, depth + 1, most, nodes, random)
+    return at
+
+
 class IsolationForest:
     """Trees of random splits; a row that few splits set apart is an anomaly.
 
     A row outside the range of a node's own rows is set apart at that node.
     """
 
-    def __init__(self, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7):
-        random = np.random.default_rng(seed)
-        self.trees = []
-        for _ in range(trees):
-            nodes: list[list[float]] = []
-            sample = rows[random.choice(len(rows), min(tree_rows, len(rows)), replace=False)]
-            self._grow(sample, 0, int(np.ceil(np.log2(max(len(sample), 2)))), nodes, random)
-            self.trees.append(np.array(nodes))
-
-    def _grow(self, rows: np.ndarray, depth: int, most: int, nodes: list[list[float]], random: np.random.Generator) -> int:
-        """Adds a node (feature, low, split, high, left, right, path length) and those below; returns its number."""
-        at = len(nodes)
-        low, high = rows.min(axis=0), rows.max(axis=0)
-        feature = int(random.integers(rows.shape[1]))
-        split = random.uniform(low[feature], high[feature])
-        nodes.append([feature, low[feature], split, high[feature], -1, -1, depth + _expected_path(len(rows))])
-        if depth < most and len(rows) > 1:
-            left = rows[:, feature] <= split
-            for column, part in ((4, rows[left]), (5, rows[~left])):
-                if len(part):
-                    nodes[at][column] = self._grow(part, depth + 1, most, nodes, random)
-        return at
+    def __init__(self, trees: list[np.ndarray]):
+        self.trees = trees
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
         """Mean number of splits that set each row apart."""
@@ -130,26 +136,52 @@ def _expected_path(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def _calibrated(statistics: np.ndarray, good: np.ndarray) -> tuple[IsolationForest, float] | None:
-    """A forest grown on the clean rows, and the path length below which a row is rejected."""
-    if not good.any():
+def grown_forest(clean: DataFrame) -> IsolationForest | None:
+    """A forest of all rows of ``clean`` (doc_id, ``STATISTICS``); none without a row.
+
+    The rows are dealt out to the trees, each to as many as it takes to give every tree ``TREE_ROWS``. Trees grow
+    in tasks of their own, and no deeper with more rows, so the forest's size is bounded.
+    """
+    rows = clean.count()
+    if not rows:
         return None
-    forest = IsolationForest(features(statistics[good]))
-    lengths = forest.path_lengths(features(statistics))
-    least = np.quantile(lengths[good], CLEAN_LOSS, method="lower")
-    if good.all():
-        return forest, least
+    turns = min(TREES, math.ceil(TREES * TREE_ROWS / rows))
+    order = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(F.xxhash64("doc_id", t), t.alias("tree"))))
+    dealt = clean.select(F.explode(F.slice(order, 1, turns)["tree"]).alias("tree"), "doc_id", *STATISTICS)
+
+    def grow(group: pa.Table) -> pa.Table:
+        tree = group.column("tree")[0].as_py()
+        group = group.sort_by([(c, "ascending") for c in ("doc_id", *STATISTICS)])  # the same tree in every run
+        nodes = grown_tree(features(_matrix(group)), seed=tree)
+        return pa.table({"tree": pa.array([tree], pa.int32()), "nodes": pa.array([nodes.ravel()], pa.list_(pa.float64()))})
+
+    trees = dealt.groupBy("tree").applyInArrow(grow, "tree int, nodes array<double>").orderBy("tree").collect()  # at most TREES rows
+    return IsolationForest([np.array(t.nodes).reshape(-1, 7) for t in trees])
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows.column(c).to_numpy() for c in STATISTICS])
+
+
+def least_path(judged: DataFrame) -> float:
+    """The path length below which a row is rejected, from all rows of ``judged`` (path_length, clean)."""
+    counts = judged.groupBy("path_length").agg(F.count_if("clean").alias("clean"), F.count_if(~F.col("clean")).alias("other"))
+    counts = counts.orderBy("path_length").toArrow()  # a few ten thousand rounded lengths at most
+    lengths, clean, other = (counts.column(c).to_numpy() for c in ("path_length", "clean", "other"))
+    least = lengths[np.searchsorted(np.cumsum(clean), int(CLEAN_LOSS * (clean.sum() - 1)), side="right")]
+    if not other.any():
+        return float(least)
     # of the thresholds that lose so few clean rows, the one farthest from both sides
-    return forest, (least + np.max(lengths[~good & (lengths < least)], initial=lengths.min())) / 2
+    return float(least + np.max(lengths[(other > 0) & (lengths < least)], initial=lengths[0])) / 2
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Which documents of ``docs`` (doc_id, text) are fit for training.
 
     A document with fewer than ``MIN_WORDS`` words, or with more than ``MAX_REPEATED_PERCENT``
     in a hundred of them in repeated windows, fails the base rules. The others are kept unless
     the forest sets them apart more quickly than nearly all clean documents. It is grown
-    and calibrated on at most ``labelled_rows`` rows of ``labels`` (doc_id, quality: 1 clean, 0 not).
+    and calibrated on all rows of ``labels`` (doc_id, quality: 1 clean, 0 not) that pass the base rules.
     Without a clean labelled row the base rules decide alone.
 
     Returns a row for each row of ``docs``: doc_id, ``STATISTICS``, base_failed, path_length
@@ -160,20 +192,20 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, labelled_rows: int = LA
     rows = rows.withColumn("base_failed", failed)
     marked = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     marked = marked.agg(F.min("quality").alias("quality")).join(rows.where("not base_failed"), "doc_id")
-    sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows).select("quality", *STATISTICS).toArrow()
-    statistics = np.column_stack([sample.column(c).to_numpy() for c in STATISTICS]).reshape(-1, len(STATISTICS))
-    model = _calibrated(statistics, sample.column("quality").to_numpy().astype(float) > 0)
-    if model is None:
+    marked = stored(marked.select("doc_id", (F.col("quality") > 0).alias("clean"), *STATISTICS), "labelled-statistics")
+    forest = grown_forest(marked.where("clean"))
+    if forest is None:
         return rows.select("*", F.lit(None).cast("double").alias("path_length"), (~F.col("base_failed")).alias("kept"))
-    shared = docs.sparkSession.sparkContext.broadcast(model[0])
+    shared = docs.sparkSession.sparkContext.broadcast(forest)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                measured = np.column_stack([batch.column(c).to_numpy() for c in STATISTICS])
-                lengths = pa.array(shared.value.path_lengths(features(measured)))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lengths], [*batch.schema.names, "path_length"])
+                lengths = shared.value.path_lengths(features(_matrix(batch))).round(LENGTH_DECIMALS)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lengths)], [*batch.schema.names, "path_length"])
+
+    def judged(table: DataFrame) -> DataFrame:
+        return table.mapInArrow(judge, T.StructType([*table.schema, T.StructField("path_length", T.DoubleType())]))
 
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in STATISTICS) + ", base_failed boolean, path_length double"
-    judged = rows.mapInArrow(judge, schema)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= model[1]))
+    least = least_path(judged(marked))
+    return judged(rows).withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= least))

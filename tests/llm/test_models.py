@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barscope.llm.context_tree import byte_code_lengths, coded, grams
 from barscope.llm.language_id import predicted_languages
 from barscope.llm.lm_scoring import language_model_scores
-from barscope.llm.quality import quality_verdicts, text_statistics
+from barscope.llm.quality import STATISTICS, grown_forest, least_path, quality_verdicts, text_statistics
 
 SCHEMA = "doc_id long, text string, lang string, score string, held_out long"
 
@@ -163,3 +163,14 @@ def test_quality_keeps_clean_texts_and_rejects_noise(spark):
     unlabelled = quality_verdicts(docs, labels.where("false")).collect()
     assert all(r.kept != r.base_failed and r.path_length is None for r in unlabelled)
     assert quality_verdicts(docs.where("false"), labels).count() == 0
+
+
+def test_every_labelled_row_counts(spark):
+    """One clean row among 60,000 differs: one tree has it, and the threshold comes from all path lengths."""
+    usual, other = [100, 500, 0, 0, 0, 2, 0, 0, 0], [100, 900, 50, 1, 10, 2, 500, 50, 300]
+    values = [F.when(F.col("id") == 41_234, b).otherwise(a).cast("long").alias(c) for c, a, b in zip(STATISTICS, usual, other, strict=True)]
+    trees = grown_forest(spark.range(60_000).select(F.col("id").alias("doc_id"), *values)).trees
+    assert sum(nodes[0][1] < nodes[0][3] for nodes in trees) == 1
+    # 30 of 30,001 clean rows may be lost; the nearest other row below the next one is at 2
+    lengths = F.when(F.col("id") < 30, 1.0).when(F.col("id") < 30_001, 5.0).otherwise(2.0)
+    assert least_path(spark.range(30_010).select(lengths.alias("path_length"), (F.col("id") < 30_001).alias("clean"))) == 3.5
