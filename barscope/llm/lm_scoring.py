@@ -21,6 +21,9 @@ COMMON_CODES = 1 << 19
 #: Words at most whose counts are sent to every task; counts of the others are joined.
 COMMON_WORDS = 1 << 19
 
+#: Bytes of text that are scored together. Each takes about a hundred bytes of memory meanwhile.
+SCORED_BYTES = 500_000
+
 #: Added to every word's count in the baseline.
 SMOOTHING = 0.1
 
@@ -119,7 +122,7 @@ def language_model_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = common.value
-        for batch in slices(batches, column=2):
+        for batch in slices(batches, column=2, most=SCORED_BYTES):
             texts = [words_of(t.as_py()) for t in batch.column(2)]
             data = [coded(t, depth) for t in texts]
             keys, owner = grams(data, depth)
