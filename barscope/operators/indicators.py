@@ -25,6 +25,8 @@ frames over duplicated sessions would not be deterministic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,13 @@ def by_symbol(*views: str):
     return Window.partitionBy("symbol", *views).orderBy("date1")
 
 
+def within_reach(bars: DataFrame, since: dt.date) -> DataFrame:
+    """The bars from session ``since`` on, and of each symbol's earlier ones those that their frames can reach."""
+    latest = Window.partitionBy("symbol").orderBy(F.desc("date1"))
+    earlier = F.count_if(F.col("date1") < F.lit(since)).over(latest)
+    return bars.withColumn("_earlier", earlier).filter(F.col("_earlier") <= max(HIGH_LOW_SPANS)).drop("_earlier")
+
+
 # Trailing min/max spans built from blocks: span -> (block span, block count).
 SMALL_BLOCK, LARGE_BLOCK = 5, 30
 _BLOCKS = {10: (5, 2), 15: (5, 3), 20: (5, 4), 30: (5, 6), 60: (30, 2), 90: (30, 3), 180: (30, 6)}

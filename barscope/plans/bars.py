@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barscope.markets import Market, market as _market
 from barscope.operators.cleaning import clean_bars
-from barscope.operators.indicators import HIGH_LOW_SPANS, MA_SPANS, drawdown, indicators
+from barscope.operators.indicators import HIGH_LOW_SPANS, MA_SPANS, drawdown, indicators, within_reach
 from barscope.sources.bars import load_bars
 from barscope.sources.schemas import value_columns
 
@@ -22,10 +22,14 @@ def clean_market_bars(spark: SparkSession, root: str, mkt: Market | str,
 
 
 def market_indicators(spark: SparkSession, root: str, mkt: Market | str,
-                      as_of: dt.date | None = None) -> DataFrame:
-    """Indicators of every clean bar of ``mkt`` (sessions up to ``as_of`` when given)."""
+                      as_of: dt.date | None = None, since: dt.date | None = None) -> DataFrame:
+    """Indicators of every clean bar of ``mkt`` (sessions up to ``as_of`` when given).
+
+    With ``since``, only those of sessions from then on are right; most earlier bars are left out.
+    """
     mkt = _market(mkt)
-    return indicators(clean_market_bars(spark, root, mkt, as_of), mkt)
+    bars = clean_market_bars(spark, root, mkt, as_of)
+    return indicators(bars if since is None else within_reach(bars, since), mkt)
 
 
 def _dbl(name: str):

@@ -76,7 +76,7 @@ def run_us_job(spark: SparkSession, root: str, market: str, as_of, out: str) ->
         raise ValueError("run_us_job takes nyse or nasdaq")
     day = as_date(as_of, US_AS_OF)
     base = f"{out}/{mkt.name}"
-    snap = _persisted(snapshot_of(market_indicators(spark, root, mkt, day), day))
+    snap = _persisted(snapshot_of(market_indicators(spark, root, mkt, day, since=day), day))
     try:
         lists = us_lists(snap, mkt.name)
         for name, df in lists.items():
@@ -102,7 +102,7 @@ def nasdaq_screen_job(spark: SparkSession, root: str, as_of=None, out: str | Non
 
 def india_days(spark: SparkSession, root: str, market: str, as_of: dt.date, prev: dt.date) -> DataFrame:
     """Gated indicator rows of the run's two sessions, from one pass over the market."""
-    ind = market_indicators(spark, root, market, max(as_of, prev))
+    ind = market_indicators(spark, root, market, max(as_of, prev), since=min(as_of, prev))
     return ind.filter(F.col("date1").isin(as_of, prev) & F.col("liquid"))
 
 
@@ -160,7 +160,7 @@ def india_horizon_lists_job(spark: SparkSession, root: str, as_of=None, out: str
     day = as_date(as_of, INDIA_AS_OF)
     written = []
     for m in ("bse", "nse"):
-        snap = _persisted(snapshot_of(market_indicators(spark, root, m, day), day))
+        snap = _persisted(snapshot_of(market_indicators(spark, root, m, day, since=day), day))
         try:
             lists = {f"india_{m}_ma{h}_move": labels(snap, S.india_mover(h)) for h in S.INDIA_MOVERS}
             lists[f"india_{m}_combine"] = labels(snap, S.india_combined())
@@ -221,7 +221,7 @@ def all_screens(spark: SparkSession, root: str, us_as_of=None, india_as_of=None,
     )
     frames = []
     for m in ("nyse", "nasdaq"):
-        snap = _materialised(spark, snapshot_of(market_indicators(spark, root, m, us_day), us_day))
+        snap = _materialised(spark, snapshot_of(market_indicators(spark, root, m, us_day, since=us_day), us_day))
         for screen, cond in US_SCREENS.items():
             frames.append(_tagged(labels(snap, cond()), m, screen))
         frames.append(_tagged(labels(snap.join(shares, "symbol"), S.float_rotation()), m, "float_rotation"))

@@ -40,7 +40,7 @@ def liquid_snapshot(spark: SparkSession, root: str, mkt: Market | str,
     """Internal snapshot: every indicator column, exact decimals."""
     mkt = _market(mkt)
     day = as_date(as_of, mkt.default_as_of)
-    return snapshot_of(market_indicators(spark, root, mkt, day), day)
+    return snapshot_of(market_indicators(spark, root, mkt, day, since=day), day)
 
 
 def snapshot_report(snap: DataFrame, mkt: Market) -> DataFrame:

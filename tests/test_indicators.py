@@ -2,9 +2,10 @@ import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from barscope.operators.cleaning import clean_bars
-from barscope.operators.indicators import HIGH_LOW_SPANS, indicators
+from barscope.operators.indicators import HIGH_LOW_SPANS, indicators, within_reach
 from barscope.sources.bars import normalize
 from barscope.sources.schemas import value_columns
 from tests.rows import sessions, us_frame, us_row
@@ -98,3 +99,13 @@ def test_duplicate_key_stops_the_job(spark):
         bars = bars.withColumn(c, bars.close)
     with pytest.raises(Exception, match="duplicate bar key"):
         indicators(bars, "nyse").select("symbol", "ma10").collect()
+
+
+def test_a_snapshot_needs_only_bars_within_reach(spark):
+    days = sessions(400)
+    rows = [us_row(s, days[i].strftime("%Y%m%d"), 20 + i * 7 % 31, volume=10**6 + i) for s, step in (("AAA", 1), ("RARE", 3)) for i in range(0, 400, step)]
+    bars = clean_bars(normalize(us_frame(spark, rows), "nyse"), value_columns(True))
+    near = within_reach(bars, days[390])
+    assert {r.symbol: r["count"] for r in near.groupBy("symbol").count().collect()} == {"AAA": 190, "RARE": 134}
+    latest = lambda b: sorted(map(tuple, indicators(b, "nyse").where(F.col("date1") >= days[390]).collect()))
+    assert latest(near) == latest(bars)
