@@ -4,6 +4,9 @@ A list of session d as it was seen that evening rests on what had been loaded by
 differ from today's list only for symbols with a bar, on or before d, that was loaded or changed
 later. Only for these (symbol, d) the bars are taken as they were known then, and only the bars
 that the longest frame can reach; all other rows of both lists are the same.
+
+Sessions between two days on which late loads of a symbol came saw the same earlier bars. Frames look back only, so these
+sessions share one pass over the bars.
 """
 
 from __future__ import annotations
@@ -22,28 +25,43 @@ from barscope.sources.schemas import value_columns
 
 
 def _settled(versions: DataFrame, values: list[str]) -> DataFrame:
-    """``symbol, date1, settled, disputed``: the day from which on the bar is as it is today; whether it was ever in conflict."""
+    """``symbol, date1, settled, disputed, late``: the day from which on the bar is as it is today; whether it was ever in
+    conflict; the days after its session on which it changed."""
     state = F.struct("conflict", *values)
     loads = Window.partitionBy("symbol", "date1").orderBy("known_from")
     news = F.lag("known_from").over(loads).isNull() | ~state.eqNullSafe(F.lag(state).over(loads))
+    changed = F.when(F.col("news"), F.col("known_from"))
     return versions.withColumn("news", news).groupBy("symbol", "date1").agg(
-        F.max(F.when(F.col("news"), F.col("known_from"))).alias("settled"), F.max("conflict").alias("disputed")
+        F.max(changed).alias("settled"), F.max("conflict").alias("disputed"),
+        F.collect_set(F.when(F.col("known_from") > F.col("date1"), changed)).alias("late"),
     )
 
 
 def restated_sessions(versions: DataFrame, values: list[str]) -> DataFrame:
-    """``symbol, view, place, reach``: sessions whose lists may have seen other bars of the symbol than today.
+    """``symbol, date1, place, reach, late``: sessions whose lists may have seen other bars of the symbol than today.
 
-    ``place`` numbers the symbol's sessions; the view's frames start at ``reach`` or later. A
+    ``place`` numbers the symbol's sessions; the session's frames start at ``reach`` or later. A
     session that may have had no bar then takes no row of a frame, so the frames reach back as much farther.
+    ``late`` has the days on which the session's bar changed afterwards.
     """
     before = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sessions = _settled(versions, values).select(
-        "symbol", "date1", F.row_number().over(by_symbol()).alias("place"), F.max("settled").over(before).alias("settled"),
+        "symbol", "date1", "late", F.row_number().over(by_symbol()).alias("place"), F.max("settled").over(before).alias("settled"),
         F.count_if(F.col("disputed") | (F.col("settled") > F.col("date1"))).over(before).alias("absent"),
     )
     restated = sessions.where(F.col("settled") > F.col("date1"))
-    return restated.select("symbol", F.col("date1").alias("view"), "place", (F.col("place") - max(HIGH_LOW_SPANS) - F.col("absent")).alias("reach"))
+    return restated.select("symbol", "date1", "place", (F.col("place") - max(HIGH_LOW_SPANS) - F.col("absent")).alias("reach"), "late")
+
+
+def shared_views(restated: DataFrame) -> DataFrame:
+    """``symbol, view, first, place, reach``: runs of restated sessions, from ``first`` to ``view``, that no late load parts.
+
+    What was known at the end of ``view`` holds for the whole run. ``place`` is that of ``view``, ``reach`` that of ``first``.
+    """
+    late = restated.select("symbol", F.explode("late").alias("day")).groupBy("symbol").agg(F.collect_set("day").alias("days"))
+    last_late = F.array_max(F.filter("days", lambda day: day <= F.col("date1")))
+    runs = restated.join(late, "symbol").groupBy("symbol", last_late.alias("last_late"))
+    return runs.agg(F.max("date1").alias("view"), F.min("date1").alias("first"), F.max("place").alias("place"), F.min("reach").alias("reach")).drop("last_late")
 
 
 def _picks(rows: DataFrame, mkt: Market, **known) -> DataFrame:
@@ -62,11 +80,12 @@ def restatements(loads: DataFrame, mkt: Market | str) -> DataFrame:
     values = value_columns(mkt.is_us)
     shared_dir(loads.sparkSession)
     versions = bar_versions(loads, values).checkpoint()
-    views = restated_sessions(versions, values).checkpoint()
+    restated = restated_sessions(versions, values).checkpoint()
+    views = shared_views(restated).checkpoint()
 
     today = versions.where("known_until is null and not conflict").select("symbol", "date1", *values)
     today = indicators(today.join(views.select("symbol").distinct(), "symbol", "left_semi"), mkt)
-    seen = views.select("symbol", F.col("view").alias("date1"), F.lit(True).alias("restated"))
+    seen = restated.select("symbol", "date1", F.lit(True).alias("restated"))
     today = today.join(seen, ["symbol", "date1"], "left")
     now = _picks(today, mkt, now=F.lit(True), then=F.col("restated").isNull())
 
@@ -78,8 +97,8 @@ def restatements(loads: DataFrame, mkt: Market | str) -> DataFrame:
         & (F.col("known_from") <= F.col("view.view"))
         & (F.col("known_until").isNull() | (F.col("known_until") > F.col("view.view")))
     )
-    past = bars.join(view, known).select("bars.symbol", "view.view", "date1", *values)
-    past = indicators(past, mkt, views=("view",)).where(F.col("date1") == F.col("view"))
+    past = bars.join(view, known).select("bars.symbol", "view.view", "first", "date1", *values)
+    past = indicators(past, mkt, views=("view",)).where(F.col("date1") >= F.col("first"))
     then = _picks(past, mkt, now=F.lit(False), then=F.lit(True))
 
     both = now.unionByName(then).groupBy("screen", "date1", "label").agg(F.max("now").alias("now"), F.max("then").alias("then"))

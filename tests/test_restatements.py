@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barscope.operators.cleaning import clean_bars
+from barscope.operators.cleaning import bar_versions, clean_bars
 from barscope.operators.indicators import indicators
 from barscope.plans.outcomes import followed_screens
-from barscope.plans.restatements import restatements
+from barscope.plans.restatements import restatements, restated_sessions, shared_views
 from barscope.markets import market
 from barscope.sources.bars import normalize
 from barscope.sources.schemas import value_columns
@@ -66,3 +66,13 @@ def test_nothing_late_nothing_restated(spark):
     rising = [30 + (i % 40) * (1 + i / 100) for i in range(230)]
     rows = on_time("AAA", rising, us) + [us("AAA", d, 1, loaded=dt.datetime.combine(d, dt.time(15))) for d in DAYS]
     assert restatements(normalize(us_frame(spark, rows), "nyse"), "nyse").collect() == []
+
+
+def test_sessions_between_late_loads_share_a_pass(spark):
+    rows = on_time("AAA", [20 + i % 7 for i in range(230)], us)
+    rows += [us("AAA", DAYS[100], 90, loaded=evening(DAYS[130])), us("AAA", DAYS[120], 80, loaded=evening(DAYS[150]))]
+    values = value_columns(True)
+    restated = restated_sessions(bar_versions(normalize(us_frame(spark, rows), "nyse"), values), values)
+    assert restated.count() == 50
+    views = shared_views(restated).orderBy("view").select("first", "view").collect()
+    assert [tuple(v) for v in views] == [(DAYS[100], DAYS[129]), (DAYS[130], DAYS[149])]
