@@ -25,7 +25,7 @@ from barscope.plans.merge import clean_table
 from barscope.plans.sinks import union_all, write_list
 from barscope.session import shared_dir
 from barscope.streaming.ingest import start_ingest
-from barscope.streaming.tail import changed_indicators, first_changes
+from barscope.streaming.tail import day_indicators, first_changes
 
 #: Exchanges whose lists are made together.
 REGIONS = {"nyse": ("nyse",), "nasdaq": ("nasdaq",), "india": ("bse", "nse")}
@@ -55,12 +55,12 @@ def _lists(region: str, rows: dict[str, DataFrame], days: list[dt.date]) -> dict
 def refresh_rows(spark: SparkSession, root: str, name: str, loads: DataFrame, days: list[dt.date], batch_id: int) -> bool:
     """Store the rows of ``days`` of the symbols that ``loads`` changed; False if none can have changed."""
     changes = first_changes(loads, max(days)).checkpoint()
-    ind = changed_indicators(spark, f"{root}/{name}/state", name, changes, max(days))
-    if ind is None:
+    if changes.isEmpty():
         return False
+    ind = day_indicators(spark, f"{root}/{name}/state", name, changes, days)
     # a symbol without a liquid bar gets a row too, which takes the place of an earlier one
     touched = changes.select("symbol", "first", F.explode(F.array(*map(F.lit, days))).alias("date1")).filter("date1 >= first")
-    rows = touched.drop("first").join(ind.drop("first").filter("liquid"), ["symbol", "date1"], "left")
+    rows = touched.drop("first").join(ind.filter("liquid"), ["symbol", "date1"], "left")
     rows.write.mode("overwrite").parquet(f"{root}/{name}/rows/batch_id={batch_id}")
     return True
 
