@@ -70,7 +70,8 @@ def latest_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         rows = spark.read.parquet(f"{root}/{name}/rows")
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        # the other exchange may be writing its first rows; its own turn follows
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return indicators(clean_table(spark, f"{root}/{name}/state", name), name).filter("false")
     last = F.max_by(F.struct("*"), "batch_id").alias("last")

@@ -1,6 +1,7 @@
 """Watch-lists kept by a stream against lists worked out from all loads at once."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from barscope.plans.merge import merge_loads
 from barscope.sources.bars import normalize
 from barscope.sources.schemas import value_columns
 from barscope.streaming.tail import day_indicators
-from barscope.streaming.watchlists import read_watchlists, start_watchlist_streams
+from barscope.streaming.watchlists import latest_rows, read_watchlists, start_watchlist_streams
 from tests.rows import sessions, us_frame, us_row
 
 DAYS = sessions(420)
@@ -55,3 +56,8 @@ def test_only_bars_that_the_days_reach_are_worked_out(spark, tmp_out):
     assert found.select(columns).collect() == want.select(columns).collect()
     partitions = [line for line in found._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line]
     assert any("month" in line and ">=" in line for line in partitions)
+
+
+def test_rows_that_another_exchange_is_still_writing_count_as_none(spark, tmp_out):
+    Path(tmp_out, "nse", "rows", "batch_id=0", "_temporary").mkdir(parents=True)
+    assert latest_rows(spark, str(tmp_out), "nse").isEmpty()
