@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -109,3 +110,11 @@ def test_a_snapshot_needs_only_bars_within_reach(spark):
     assert {r.symbol: r["count"] for r in near.groupBy("symbol").count().collect()} == {"AAA": 190, "RARE": 134}
     latest = lambda b: sorted(map(tuple, indicators(b, "nyse").where(F.col("date1") >= days[390]).collect()))
     assert latest(near) == latest(bars)
+
+
+def test_earlier_values_are_looked_up_once(spark):
+    bars = clean_bars(normalize(us_frame(spark, []), "nyse"), value_columns(True))
+    plan = indicators(bars, "nyse")._jdf.queryExecution().optimizedPlan().toString()
+    layers = [re.findall(r"lag\((\w+#\d+, -?\d+)", line) for line in plan.splitlines() if "Window [" in line]
+    assert len(layers) == 3 and sum(map(len, layers)) > 30
+    assert all(len(found) == len(set(found)) for found in layers)
